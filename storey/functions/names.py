@@ -37,32 +37,37 @@ def has_non_latin(text: Column) -> Column:
     return text.rlike(NON_LATIN_LETTER)
 
 
-def enriched_name_tags(tags: Column) -> Column:
-    """The tag map plus ``name:latin``, ``name:nonlatin`` and ``name_int`` where absent.
+def name_tag_additions(name: Column, name_en: Column, int_name: Column, existing_latin: Column | None) -> Column:
+    """Map of the derived name tags with non-NULL values.
 
     ``name:latin`` is the first non-empty of name, name:en, int_name without a
     non-Latin letter; ``name:nonlatin`` is the name if it has one; ``name_int``
-    is the first non-empty of int_name, name:en, name:latin, name.  Existing
-    keys keep their values and NULL results add no key.
+    is the first non-empty of int_name, name:en, name:latin, name.
     """
-    name = tags.getItem("name")
-    name_en = tags.getItem("name:en")
-    int_name = tags.getItem("int_name")
 
     def latin_candidate(c: Column) -> Column:
         return F.when((c != "") & ~has_non_latin(c), c)
 
-    latin = F.coalesce(tags.getItem("name:latin"), latin_candidate(name), latin_candidate(name_en), latin_candidate(int_name))
+    latin = F.coalesce(latin_candidate(name), latin_candidate(name_en), latin_candidate(int_name))
+    latin_for_int = latin if existing_latin is None else F.coalesce(existing_latin, latin)
     nonlatin = F.when(has_non_latin(name), name)
-    name_int = F.coalesce(_nonempty(int_name), _nonempty(name_en), _nonempty(latin), _nonempty(name))
-    added = F.map_filter(
+    name_int = F.coalesce(_nonempty(int_name), _nonempty(name_en), _nonempty(latin_for_int), _nonempty(name))
+    return F.map_filter(
         F.map_from_arrays(
             F.array(F.lit("name:latin"), F.lit("name:nonlatin"), F.lit("name_int")),
             F.array(latin, nonlatin, name_int),
         ),
-        lambda k, v: v.isNotNull() & ~F.map_contains_key(tags, k),
+        lambda k, v: v.isNotNull(),
     )
-    return F.map_concat(tags, added)
+
+
+def enriched_name_tags(tags: Column) -> Column:
+    """The tag map plus ``name:latin``, ``name:nonlatin`` and ``name_int`` where absent.
+
+    Existing keys keep their values and NULL results add no key.
+    """
+    added = name_tag_additions(tags["name"], tags["name:en"], tags["int_name"], tags["name:latin"])
+    return F.map_concat(tags, F.map_filter(added, lambda k, v: ~F.map_contains_key(tags, k)))
 
 
 def has_enriched_tags(tags: Column) -> Column:

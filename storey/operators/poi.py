@@ -90,15 +90,52 @@ def _finish(df: DataFrame, source: str) -> DataFrame:
     )
 
 
+def clean_names_and_tags(df: DataFrame, with_atms: bool) -> DataFrame:
+    """Station reclassification, naming and name enrichment in three projections.
+
+    Equivalent to applying :func:`reclassify_stations`, :func:`name_atms`
+    (when ``with_atms``), :func:`name_lockers_and_chargers` and
+    :func:`enrich_name_tags` in turn.  The new name is computed once as a
+    scalar, so the tag map is rebuilt once instead of once per step.
+    """
+    df = reclassify_stations(df)
+    t = F.col("tags")
+    atm_source = F.coalesce(t["operator"], t["network"])
+    atm_hit = (F.col("subclass") == "atm") & (F.col("name") == "") & atm_source.isNotNull()
+    if not with_atms:
+        atm_hit = F.lit(False)
+    locker_source = F.coalesce(t["brand"], t["operator"])
+    locker_label = F.trim(F.concat(locker_source, F.lit(" "), F.coalesce(t["ref"], F.lit(""))))
+    locker_hit = (
+        F.col("subclass").isin("parcel_locker", "charging_station") & (F.col("name") == "") & locker_source.isNotNull()
+    )
+    named = df.select(
+        "*",
+        F.when(atm_hit, atm_source).when(locker_hit, locker_label).alias("_new_name"),
+    )
+    renamed = F.col("_new_name").isNotNull()
+    named = named.select(
+        *[c for c in named.columns if c not in ("tags", "name", "_new_name")],
+        F.when(renamed, F.col("_new_name")).otherwise(F.col("name")).alias("name"),
+        F.when(renamed, N.set_tag(F.col("tags"), "name", F.col("_new_name"))).otherwise(F.col("tags")).alias("_base"),
+        F.when(renamed, F.col("_new_name")).otherwise(F.col("tags")["name"]).alias("_name_tag"),
+        N.has_enriched_tags(F.col("tags")).alias("_has_enriched"),
+        F.col("tags")["name:en"].alias("_name_en_tag"),
+        F.col("tags")["int_name"].alias("_int_name_tag"),
+    )
+    additions = N.name_tag_additions(F.col("_name_tag"), F.col("_name_en_tag"), F.col("_int_name_tag"), None)
+    final_tags = F.when(F.col("_has_enriched"), F.col("_base")).otherwise(F.map_concat(F.col("_base"), additions))
+    return named.withColumn("tags", final_tags).drop("_base", "_name_tag", "_has_enriched", "_name_en_tag", "_int_name_tag")
+
+
 def clean_points_before_flag(points: DataFrame) -> DataFrame:
-    df = points.select(*POI_COLUMNS, "geometry")
-    df = enrich_name_tags(name_lockers_and_chargers(name_atms(reclassify_stations(df))))
+    df = clean_names_and_tags(points.select(*POI_COLUMNS, "geometry"), with_atms=True)
     return _finish(df, "point")
 
 
 def clean_polygons(polygons: DataFrame) -> DataFrame:
     df = poi_polygons_to_points(polygons.select(*POI_COLUMNS, "area", "geometry"))
-    df = enrich_name_tags(name_lockers_and_chargers(reclassify_stations(df)))
+    df = clean_names_and_tags(df, with_atms=False)
     return _finish(df, "polygon").withColumn("agg_stop", F.lit(None).cast("int"))
 
 
