@@ -23,7 +23,7 @@ from storey.functions import projection as P
 from storey.functions import taxonomy as X
 from storey.functions.planar import split_rings, union_area
 from storey.functions.vocabulary import OPEN_CLASSES
-from storey.model import HALF_WORLD
+from storey.model import GEOMETRY_ARROW, HALF_WORLD
 from storey.operators.shapes import flat_geometry
 from storey.operators.tiling import tile_ranges
 
@@ -61,6 +61,12 @@ def _dissolve_cell(keys: list[str]):
         row["hymin"] = [min(hx("ymin")) if any(home) else None]
         row["hxmax"] = [max(hx("xmax")) if any(home) else None]
         row["hymax"] = [max(hx("ymax")) if any(home) else None]
+        member_parts = []
+        for xs, ys, rs, pr, h in zip(d["xs"], d["ys"], d["rs"], d["pr"], home):
+            if h and xs:
+                for rings in split_rings(xs, ys, rs, pr):
+                    member_parts.append([[{"x": float(a), "y": float(b)} for a, b in r] for r in rings])
+        row["parts"] = [member_parts]
         out_schema = pa.schema(
             [table.schema.field(k) for k in keys + ["level", "access"]]
             + [
@@ -70,6 +76,7 @@ def _dissolve_cell(keys: list[str]):
                 ("hymin", pa.float64()),
                 ("hxmax", pa.float64()),
                 ("hymax", pa.float64()),
+                ("parts", GEOMETRY_ARROW.field("parts").type),
             ]
         )
         return pa.Table.from_pydict(row, schema=out_schema)
@@ -110,7 +117,8 @@ def dissolve(members: DataFrame, keys: list[str]) -> DataFrame:
     key_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in members.select(*keys).schema.fields)
     schema = (
         f"{key_fields}, level {FLOOR}, access string, area_piece double, n_home long, "
-        "hxmin double, hymin double, hxmax double, hymax double"
+        "hxmin double, hymin double, hxmax double, hymax double, "
+        "parts array<array<array<struct<x:double,y:double>>>>"
     )
     pieces = cells.groupBy(*keys, "level", "access", "cx", "cy").applyInArrow(_dissolve_cell(keys), schema)
     return pieces.groupBy(*keys, "level", "access").agg(
@@ -120,6 +128,7 @@ def dissolve(members: DataFrame, keys: list[str]) -> DataFrame:
         F.min("hymin").alias("ymin"),
         F.max("hxmax").alias("xmax"),
         F.max("hymax").alias("ymax"),
+        F.flatten(F.collect_list("parts")).alias("parts"),
     )
 
 
@@ -150,9 +159,15 @@ def area_rows(polygons: DataFrame, walls: DataFrame, keys: list[str]) -> DataFra
     return rows.withColumn("is_poi", X.is_poi(F.col("tags"))).withColumn("open", F.col("class").isin(OPEN_CLASSES))
 
 
-def layer_area(polygons: DataFrame, walls: DataFrame, keys: list[str]) -> DataFrame:
-    """Area layer rows: dissolved open areas plus every other polygon and wall, per floor."""
+def layer_area(polygons: DataFrame, walls: DataFrame, keys: list[str], with_geometry: bool = False) -> DataFrame:
+    """Area layer rows: dissolved open areas plus every other polygon and wall, per floor.
+
+    With ``with_geometry`` the rows keep a ``geometry``: a merged row carries
+    its members as the parts of one polygon geometry.
+    """
     rows = area_rows(polygons, walls, keys)
+    extra_merged = [F.struct(F.lit("polygon").alias("kind"), F.col("parts").alias("parts")).alias("geometry")] if with_geometry else []
+    extra_pass = ["geometry"] if with_geometry else []
     merged_members = rows.filter(F.col("open") & (F.col("is_poi") == F.lit(False)))
     merged = dissolve(merged_members, keys).select(
         *keys,
@@ -163,10 +178,11 @@ def layer_area(polygons: DataFrame, walls: DataFrame, keys: list[str]) -> DataFr
         "level",
         "access",
         "area",
+        *extra_merged,
     )
     passthrough = rows.filter(
         (F.col("open") & (F.col("is_poi") == F.lit(True))) | (F.col("open") == F.lit(False))
-    ).select(*keys, "osm_id", "class", "subclass", "is_poi", "level", "access", "area")
+    ).select(*keys, "osm_id", "class", "subclass", "is_poi", "level", "access", "area", *extra_pass)
     return merged.unionByName(passthrough)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, or ``default`` when none is configured."""
+def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
+    """The session's checkpoint folder; in local mode, ``default`` (or a temp folder) when unset.
+
+    On a cluster the folder must be configured, since it has to be shared by
+    all executors.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    spark.conf.set("spark.checkpoint.dir", default)
-    spark.sparkContext.setCheckpointDir(default)
-    return default
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+    folder = default or tempfile.mkdtemp(prefix="storey-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def job_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under the checkpoint folder for one job's outputs."""
+    root = ensure_checkpoint_dir(spark)
+    return os.path.join(root, f"{label}-{uuid.uuid4().hex}")
