@@ -89,14 +89,18 @@ def candidates(latest: DataFrame) -> DataFrame:
     return _with_matches(latest.filter(F.size("tags") > 0)).filter(_any_match() & valid_level(F.col("tags")["level"]))
 
 
-def build_features(elements: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def build_features(elements: DataFrame, latest: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
     """All feature rows of all five tables.
 
     Columns: ``table_name, type, id, osm_id, mapping_key, mapping_value, tags
     (raw), geometry, area``.  ``area`` is the planar area of polygons.
+    ``only`` (``type, id``) restricts the elements routed, for incremental
+    refreshes; geometry still reads the whole store.
     """
     latest = latest if latest is not None else latest_elements(elements)
     cand = candidates(latest)
+    if only is not None:
+        cand = cand.join(only.select("type", "id"), ["type", "id"], "left_semi")
     cand_ids = cand.select("type", "id", "_m_ip", "_m_il", "_m_tl", "_m_poi")
 
     nodes = cand.filter(F.col("type") == "node").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(

@@ -189,13 +189,19 @@ def flag_main_stops(points: DataFrame, ranks: DataFrame) -> DataFrame:
 class CleanedPois:
     """Cleaned POI tables plus the stop tables derived on the way."""
 
-    def __init__(self, points: DataFrame, polygons: DataFrame):
-        before = clean_points_before_flag(points)
+    def __init__(self, points: DataFrame, polygons: DataFrame, cleaned: bool = False):
+        before = points if cleaned else clean_points_before_flag(points)
+        self.before = before
         self.stops = transit_stops(before)
         self.centroids = stop_centroids(self.stops)
         self.stop_ranks = rank_stops(self.stops, self.centroids)
         self.points = flag_main_stops(before, self.stop_ranks)
-        self.polygons = clean_polygons(polygons)
+        self.polygons = polygons if cleaned else clean_polygons(polygons)
+
+    @classmethod
+    def from_cleaned(cls, before_points: DataFrame, cleaned_polygons: DataFrame) -> "CleanedPois":
+        """Stop groups and flags over already cleaned points and polygons."""
+        return cls(before_points, cleaned_polygons, cleaned=True)
 
     def union(self) -> DataFrame:
         """Points and polygons in one frame with ``source`` and ``feature_key``."""

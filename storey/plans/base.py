@@ -17,6 +17,7 @@ from storey.operators.elements import latest_elements
 from storey.operators.poi import CleanedPois, poi_attributes
 from storey.operators.shapes import interior_point_col
 from storey.operators.tiling import assign_tiles
+from storey.session import ensure_checkpoint_dir
 
 TILE_KEYS = ["z", "x", "y"]
 
@@ -24,14 +25,25 @@ TILE_KEYS = ["z", "x", "y"]
 class IndoorData:
     """Feature tables and derived tables of one element store.
 
-    Everything is lazy; ``persist=True`` caches the routed features, which
-    several tables share, so that a job touching many tables assembles
-    geometry once.
+    With ``persist=True`` the routed features, the cleaned POIs and the
+    label and heat points are checkpointed to the shared checkpoint folder
+    when first used: many tables and layers read them, so geometry is
+    assembled and the Python geometry steps run once per job, and the plans
+    of later steps start from a short lineage that survives executor loss.
     """
 
-    def __init__(self, elements: DataFrame, persist: bool = False):
+    def __init__(self, elements: DataFrame, persist: bool = True, only: DataFrame | None = None, latest: DataFrame | None = None):
         self.elements = elements
         self.persist = persist
+        self.only = only
+        if latest is not None:
+            self.__dict__["latest"] = latest
+
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        if not self.persist:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -39,8 +51,8 @@ class IndoorData:
 
     @cached_property
     def features(self) -> DataFrame:
-        f = M.build_features(self.elements, self.latest)
-        return f.persist() if self.persist else f
+        f = M.build_features(self.elements, self.latest, self.only)
+        return self._materialize(f)
 
     @cached_property
     def indoor_polygon(self) -> DataFrame:
@@ -69,7 +81,7 @@ class IndoorData:
     @cached_property
     def pois(self) -> DataFrame:
         """Cleaned points and polygons with ``source`` and ``feature_key``."""
-        return self.cleaned.union()
+        return self._materialize(self.cleaned.union())
 
     @cached_property
     def area_points(self) -> DataFrame:
@@ -78,7 +90,7 @@ class IndoorData:
             ((F.col("name") != "") | (F.col("ref") != "")) & (X.is_poi(F.col("tags")) == F.lit(False))
         )
         p = p.withColumn("_pt", interior_point_col(F.col("geometry")))
-        return p.select(
+        out = p.select(
             "osm_id",
             F.col("_pt.px").alias("px"),
             F.col("_pt.py").alias("py"),
@@ -90,12 +102,14 @@ class IndoorData:
             "repeat_on",
             N.enriched_name_tags(F.col("tags")).alias("tags"),
         )
+        return self._materialize(out)
 
     @cached_property
     def heat_points(self) -> DataFrame:
         p = self.indoor_polygon.filter(F.col("class") != "level")
         p = p.withColumn("_pt", interior_point_col(F.col("geometry")))
-        return p.select("osm_id", F.col("_pt.px").alias("px"), F.col("_pt.py").alias("py"))
+        out = p.select("osm_id", F.col("_pt.px").alias("px"), F.col("_pt.py").alias("py"))
+        return self._materialize(out)
 
 
 def point_envelope(df: DataFrame, x: str = "px", y: str = "py") -> DataFrame:
