@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from storey.model import RELATION_OFFSET
 
-_OFFSET = F.lit(RELATION_OFFSET).cast("bigint")
+
+def _offset() -> Column:
+    return F.lit(RELATION_OFFSET).cast("bigint")
 
 
 def signed_id(elem_type: Column, elem_id: Column) -> Column:
@@ -20,16 +22,16 @@ def signed_id(elem_type: Column, elem_id: Column) -> Column:
     return (
         F.when(elem_type == "node", elem_id)
         .when(elem_type == "way", -elem_id)
-        .when(elem_type == "relation", -elem_id - _OFFSET)
+        .when(elem_type == "relation", -elem_id - _offset())
     )
 
 
 def element_type_of(osm_id: Column) -> Column:
-    return F.when(osm_id < -_OFFSET, F.lit("relation")).when(osm_id < 0, F.lit("way")).otherwise(F.lit("node"))
+    return F.when(osm_id < -_offset(), F.lit("relation")).when(osm_id < 0, F.lit("way")).otherwise(F.lit("node"))
 
 
 def element_id_of(osm_id: Column) -> Column:
-    return F.when(osm_id < -_OFFSET, -osm_id - _OFFSET).when(osm_id < 0, -osm_id).otherwise(osm_id)
+    return F.when(osm_id < -_offset(), -osm_id - _offset()).when(osm_id < 0, -osm_id).otherwise(osm_id)
 
 
 def global_id(osm_id: Column) -> Column:
@@ -51,7 +53,7 @@ def resolve_global_id(gid: Column) -> Column:
     negated = F.try_subtract(F.lit(0).cast("bigint"), parsed)
     return (
         F.when(gid.isNull(), F.lit(None).cast("bigint"))
-        .when(prefix == "relation", F.try_subtract(negated, _OFFSET))
+        .when(prefix == "relation", F.try_subtract(negated, _offset()))
         .when(prefix == "way", negated)
         .otherwise(parsed)
     )

@@ -16,6 +16,27 @@ from storey.plans.base import IndoorData
 from storey.session import read_elements, read_table
 
 
+# DuckDB statement of the public-id decoding over the lookup table.
+RESOLVE_GLOBAL_IDS_SQL = r"""
+WITH parts AS (
+  SELECT request_id, global_id,
+         split_part(global_id, ':', 1) AS prefix,
+         CASE WHEN contains(global_id, ':') THEN trim(split_part(global_id, ':', 2)) ELSE '' END AS num
+  FROM poi_lookups
+), parsed AS (
+  SELECT request_id, global_id, prefix,
+         CASE WHEN regexp_full_match(num, '[+-]?[0-9]+') THEN try_cast(num AS BIGINT) END AS n
+  FROM parts
+)
+SELECT request_id,
+       CASE WHEN global_id IS NULL THEN NULL
+            WHEN prefix = 'relation' THEN try_cast(-(n::HUGEINT) - 100000000000000000 AS BIGINT)
+            WHEN prefix = 'way' THEN try_cast(-(n::HUGEINT) AS BIGINT)
+            ELSE n END AS osm_id
+FROM parsed
+"""
+
+
 def _data(spark: SparkSession, data_dir: str) -> IndoorData:
     return IndoorData(read_elements(spark, data_dir))
 

@@ -20,6 +20,21 @@ from storey.plans.base import IndoorData
 from storey.session import read_elements
 
 
+# DuckDB statements that state the results of some jobs over the same input tables.
+DATASET_BBOX_SQL = """
+SELECT min(lon) AS west, min(lat) AS south, max(lon) AS east, max(lat) AS north,
+       count(DISTINCT CASE WHEN type = 'node' THEN id END) AS node_count
+FROM osm_elements
+WHERE lon IS NOT NULL AND lat IS NOT NULL
+"""
+
+FILTER_VALID_LEVEL_SQL = r"""
+SELECT type, id, version, tags['level'] AS level
+FROM osm_elements
+WHERE regexp_full_match(tags['level'], '-?[0-9]+\.?[0-9]*([;-]-?[0-9]+\.?[0-9]*)*')
+"""
+
+
 def _data(spark: SparkSession, data_dir: str) -> IndoorData:
     return IndoorData(read_elements(spark, data_dir))
 
