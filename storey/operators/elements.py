@@ -10,13 +10,14 @@ relation in a bounded grouped-Arrow step.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storey.functions import projection as P
 from storey.functions.planar import polygon_area, signed_area, _point_in_ring
-from storey.model import GEOMETRY_ARROW, GEOMETRY_DDL
+from storey.model import GEOMETRY
 
 
 def latest_elements(elements: DataFrame) -> DataFrame:
@@ -93,10 +94,6 @@ def assemble_ways(latest: DataFrame, ways_filter=None) -> DataFrame:
 # ---------------------------------------------------------------------------
 # multipolygons
 
-MULTIPOLYGON_SCHEMA = f"id long, area double, geometry {GEOMETRY_DDL}"
-MULTIPOLYGON_ARROW = pa.schema(
-    [("id", pa.int64()), ("area", pa.float64()), ("geometry", GEOMETRY_ARROW)]
-)
 
 
 def _stitch(lines):
@@ -143,37 +140,42 @@ def _ring_struct(ring):
     return [{"x": float(x), "y": float(y)} for x, y in ring]
 
 
-def _empty_multipolygons() -> pa.Table:
-    return pa.Table.from_pylist([], schema=MULTIPOLYGON_ARROW)
+def stitch_members(members):
+    """``(area, geometry dict)`` of one relation from its member ways, or ``None``.
 
-
-def _stitch_relation(table: pa.Table) -> pa.Table:
-    pdf = table.to_pandas()
-    rel_id = int(pdf["rel_id"].iloc[0])
-    if not bool(pdf["found"].all()):
-        return _empty_multipolygons()
-    pdf = pdf.sort_values("pos")
+    ``members`` is a sequence of dicts with ``pos, role, first_ref, last_ref,
+    xs, ys``.
+    """
     outer_lines, inner_lines = [], []
-    for row in pdf.itertuples(index=False):
-        coords = np.column_stack([np.asarray(row.xs, dtype=float), np.asarray(row.ys, dtype=float)])
-        target = inner_lines if row.role == "inner" else outer_lines
-        target.append((row.first_ref, row.last_ref, coords))
+    for m in sorted(members, key=lambda m: m["pos"]):
+        coords = np.column_stack([np.asarray(m["xs"], dtype=float), np.asarray(m["ys"], dtype=float)])
+        target = inner_lines if m["role"] == "inner" else outer_lines
+        target.append((m["first_ref"], m["last_ref"], coords))
     outers = _stitch(outer_lines)
     inners = _stitch(inner_lines) if inner_lines else []
     if not outers or inners is None:
-        return _empty_multipolygons()
+        return None
     parts = [[o] for o in outers]
     areas = [abs(signed_area(o)) for o in outers]
     for hole in inners:
         hx, hy = hole[0]
         candidates = [i for i, o in enumerate(outers) if _point_in_ring(hx, hy, o)]
         if not candidates:
-            return _empty_multipolygons()
+            return None
         best = min(candidates, key=lambda i: areas[i])
         parts[best].append(hole)
-    area = polygon_area(parts)
     geometry = {"kind": "polygon", "parts": [[_ring_struct(r) for r in rings] for rings in parts]}
-    return pa.Table.from_pylist([{"id": rel_id, "area": area, "geometry": geometry}], schema=MULTIPOLYGON_ARROW)
+    return polygon_area(parts), geometry
+
+
+@F.pandas_udf(T.StructType([T.StructField("area", T.DoubleType()), T.StructField("geometry", GEOMETRY)]))
+def _stitch_udf(members: pd.Series) -> pd.DataFrame:
+    areas, geoms = [], []
+    for ms in members:
+        res = stitch_members(list(ms)) if ms is not None and len(ms) > 0 else None
+        areas.append(None if res is None else res[0])
+        geoms.append(None if res is None else res[1])
+    return pd.DataFrame({"area": pd.array(areas, dtype="Float64"), "geometry": geoms})
 
 
 def assemble_multipolygons(latest: DataFrame, relation_filter=None) -> DataFrame:
@@ -213,5 +215,13 @@ def assemble_multipolygons(latest: DataFrame, relation_filter=None) -> DataFrame
         "ys",
         F.col("xs").isNotNull().alias("found"),
     )
-    # Relations without way members stitch to nothing.
-    return joined.groupBy("rel_id").applyInArrow(_stitch_relation, MULTIPOLYGON_SCHEMA)
+    # One row per relation with its members gathered (bounded by the relation's size); the
+    # stitching UDF then runs over Arrow batches of many relations.
+    gathered = joined.groupBy("rel_id").agg(
+        F.min(F.col("found").cast("int")).alias("all_found"),
+        F.collect_list(F.struct("pos", "role", "first_ref", "last_ref", "xs", "ys")).alias("members"),
+    )
+    stitched = gathered.filter(F.col("all_found") == 1).select("rel_id", _stitch_udf(F.col("members")).alias("r"))
+    return stitched.filter(F.col("r.geometry").isNotNull()).select(
+        F.col("rel_id").alias("id"), F.col("r.area").alias("area"), F.col("r.geometry").alias("geometry")
+    )

@@ -13,17 +13,17 @@ A tile crowded with thousands of corridors therefore spreads over many tasks.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storey.functions import levels as L
 from storey.functions import projection as P
 from storey.functions import taxonomy as X
 from storey.functions.planar import split_rings, union_area
 from storey.functions.vocabulary import OPEN_CLASSES
-from storey.model import GEOMETRY_ARROW, HALF_WORLD
+from storey.model import GEOMETRY, HALF_WORLD
 from storey.operators.shapes import flat_geometry
 from storey.operators.tiling import tile_ranges
 
@@ -31,7 +31,7 @@ H = HALF_WORLD
 FLOOR = L.FLOOR_TYPE
 
 # Zoom of the grid whose cells split the union of open areas.
-DISSOLVE_GRID_ZOOM = 20
+DISSOLVE_GRID_ZOOM = 18
 
 
 def explode_floors(df: DataFrame, level: str = "level", repeat_on: str = "repeat_on", out: str = "floor") -> DataFrame:
@@ -43,45 +43,31 @@ def explode_floors(df: DataFrame, level: str = "level", repeat_on: str = "repeat
 # dissolve
 
 
-def _dissolve_cell(keys: list[str]):
-    def run(table: pa.Table) -> pa.Table:
-        d = table.to_pydict()
-        polys = []
-        for xs, ys, rs, pr in zip(d["xs"], d["ys"], d["rs"], d["pr"]):
-            if xs:
-                polys.append(split_rings(xs, ys, rs, pr))
-        box = (d["cx0"][0], d["cy0"][0], d["cx1"][0], d["cy1"][0])
-        area = union_area(polys, box)
-        home = [bool(h) for h in d["home"]]
-        hx = lambda col: [v for v, h in zip(d[col], home) if h]
-        row = {k: [d[k][0]] for k in keys + ["level", "access"]}
-        row["area_piece"] = [float(area)]
-        row["n_home"] = [int(sum(home))]
-        row["hxmin"] = [min(hx("xmin")) if any(home) else None]
-        row["hymin"] = [min(hx("ymin")) if any(home) else None]
-        row["hxmax"] = [max(hx("xmax")) if any(home) else None]
-        row["hymax"] = [max(hx("ymax")) if any(home) else None]
-        member_parts = []
-        for xs, ys, rs, pr, h in zip(d["xs"], d["ys"], d["rs"], d["pr"], home):
-            if h and xs:
-                for rings in split_rings(xs, ys, rs, pr):
-                    member_parts.append([[{"x": float(a), "y": float(b)} for a, b in r] for r in rings])
-        row["parts"] = [member_parts]
-        out_schema = pa.schema(
-            [table.schema.field(k) for k in keys + ["level", "access"]]
-            + [
-                ("area_piece", pa.float64()),
-                ("n_home", pa.int64()),
-                ("hxmin", pa.float64()),
-                ("hymin", pa.float64()),
-                ("hxmax", pa.float64()),
-                ("hymax", pa.float64()),
-                ("parts", GEOMETRY_ARROW.field("parts").type),
-            ]
-        )
-        return pa.Table.from_pydict(row, schema=out_schema)
-
-    return run
+PIECE_TYPE = T.StructType(
+    [
+        T.StructField("area_piece", T.DoubleType()),
+        T.StructField("parts", GEOMETRY["parts"].dataType),
+    ]
+)
+
+
+@F.pandas_udf(PIECE_TYPE)
+def _cell_union_udf(members: pd.Series, x0: pd.Series, y0: pd.Series, x1: pd.Series, y1: pd.Series) -> pd.DataFrame:
+    """Union area of each cell's members inside the cell, and the shapes of members whose home is the cell."""
+    areas, shapes = [], []
+    for ms, a, b, c, d in zip(members, x0, y0, x1, y1):
+        polys, home_parts = [], []
+        for m in ms:
+            if m["xs"] is None or len(m["xs"]) == 0:
+                continue
+            parts = split_rings(m["xs"], m["ys"], m["rs"], m["pr"])
+            polys.append(parts)
+            if m["home"]:
+                for rings in parts:
+                    home_parts.append([[{"x": float(px), "y": float(py)} for px, py in r] for r in rings])
+        areas.append(float(union_area(polys, (a, b, c, d))))
+        shapes.append(home_parts)
+    return pd.DataFrame({"area_piece": areas, "parts": shapes})
 
 
 def dissolve(members: DataFrame, keys: list[str]) -> DataFrame:
@@ -89,10 +75,18 @@ def dissolve(members: DataFrame, keys: list[str]) -> DataFrame:
 
     ``members`` needs the key columns, ``level`` (decimal floor), ``access``,
     ``geometry`` and its envelope.  Returns the keys with ``member_count``,
-    ``area`` (union, overlaps once) and the union's envelope.
+    ``area`` (union, overlaps once), the union's envelope and ``parts``, the
+    member shapes.
+
+    Members are spread over the cells of a fine grid their envelope touches;
+    each cell's members are gathered natively (bounded by the cell) and its
+    union area inside the cell is measured by an Arrow-batched UDF over many
+    cells at once.  Each member counts, and gives its envelope and shape, only
+    in its home cell (the one holding its top-left corner).
     """
     gz = DISSOLVE_GRID_ZOOM
     t = 2 * H / (2**gz)
+    n = 2**gz
     xs, ys, rs, pr = flat_geometry(F.col("geometry"))
     r = tile_ranges(F.lit(gz), 0)
     cells = (
@@ -100,35 +94,34 @@ def dissolve(members: DataFrame, keys: list[str]) -> DataFrame:
         .withColumn("cx", F.explode(F.sequence(r["lo_x"], r["hi_x"])))
         .withColumn("cy", F.explode(F.sequence(r["lo_y"], r["hi_y"])))
     )
-    home_x = F.floor((F.col("xmin") + F.lit(H)) / F.lit(t))
-    home_y = F.floor((F.lit(H) - F.col("ymax")) / F.lit(t))
-    n = 2**gz
-    cells = cells.withColumn(
-        "home",
-        (F.greatest(F.lit(0), F.least(home_x, F.lit(n - 1))) == F.col("cx"))
-        & (F.greatest(F.lit(0), F.least(home_y, F.lit(n - 1))) == F.col("cy")),
-    )
-    cells = (
-        cells.withColumn("cx0", F.col("cx") * F.lit(t) - F.lit(H))
-        .withColumn("cx1", (F.col("cx") + 1) * F.lit(t) - F.lit(H))
-        .withColumn("cy1", F.lit(H) - F.col("cy") * F.lit(t))
-        .withColumn("cy0", F.lit(H) - (F.col("cy") + 1) * F.lit(t))
+    home_x = F.greatest(F.lit(0), F.least(F.floor((F.col("xmin") + F.lit(H)) / F.lit(t)), F.lit(n - 1)))
+    home_y = F.greatest(F.lit(0), F.least(F.floor((F.lit(H) - F.col("ymax")) / F.lit(t)), F.lit(n - 1)))
+    cells = cells.withColumn("home", (home_x == F.col("cx")) & (home_y == F.col("cy")))
+    home = F.col("home")
+    gathered = cells.groupBy(*keys, "level", "access", "cx", "cy").agg(
+        F.collect_list(F.struct("xs", "ys", "rs", "pr", "home")).alias("members"),
+        F.sum(home.cast("long")).alias("n_home"),
+        F.min(F.when(home, F.col("xmin"))).alias("hxmin"),
+        F.min(F.when(home, F.col("ymin"))).alias("hymin"),
+        F.max(F.when(home, F.col("xmax"))).alias("hxmax"),
+        F.max(F.when(home, F.col("ymax"))).alias("hymax"),
     )
-    key_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in members.select(*keys).schema.fields)
-    schema = (
-        f"{key_fields}, level {FLOOR}, access string, area_piece double, n_home long, "
-        "hxmin double, hymin double, hxmax double, hymax double, "
-        "parts array<array<array<struct<x:double,y:double>>>>"
+    piece = _cell_union_udf(
+        F.col("members"),
+        F.col("cx") * F.lit(t) - F.lit(H),
+        F.lit(H) - (F.col("cy") + 1) * F.lit(t),
+        (F.col("cx") + 1) * F.lit(t) - F.lit(H),
+        F.lit(H) - F.col("cy") * F.lit(t),
     )
-    pieces = cells.groupBy(*keys, "level", "access", "cx", "cy").applyInArrow(_dissolve_cell(keys), schema)
+    pieces = gathered.select(*keys, "level", "access", "n_home", "hxmin", "hymin", "hxmax", "hymax", piece.alias("p"))
     return pieces.groupBy(*keys, "level", "access").agg(
         F.sum("n_home").alias("member_count"),
-        F.sum("area_piece").alias("area"),
+        F.sum("p.area_piece").alias("area"),
         F.min("hxmin").alias("xmin"),
         F.min("hymin").alias("ymin"),
         F.max("hxmax").alias("xmax"),
         F.max("hymax").alias("ymax"),
-        F.flatten(F.collect_list("parts")).alias("parts"),
+        F.flatten(F.collect_list("p.parts")).alias("parts"),
     )
 
 
