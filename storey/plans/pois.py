@@ -13,7 +13,7 @@ from storey.model import LANGUAGE_FIELDS
 from storey.operators import poi as PO
 from storey.operators.elements import latest_elements
 from storey.plans.base import IndoorData
-from storey.session import read_elements, read_table
+from storey.session import job_folder, read_elements, read_table
 
 
 # DuckDB statement of the public-id decoding over the lookup table.
@@ -211,9 +211,17 @@ def geojson_features(pois: DataFrame) -> DataFrame:
     return a.select("osm_id", "source", "id", feature.alias("feature"))
 
 
+def write_geojson(features: DataFrame, out: str) -> None:
+    """Writes the Feature texts as text files, one Feature per line."""
+    features.select(F.col("feature").alias("value")).write.mode("overwrite").text(out)
+
+
 def export_poi_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned POI as a GeoJSON Feature (one per public id)."""
-    return geojson_features(_data(spark, data_dir).pois).select("id", "feature")
+    """Every cleaned POI as a GeoJSON Feature (one per public id), also written as text lines to a new job folder."""
+    feats = geojson_features(_data(spark, data_dir).pois).select("id", "feature")
+    out = job_folder(spark, "geojson")
+    write_geojson(feats, out)
+    return spark.read.text(out).select(F.get_json_object("value", "$.properties.id").alias("id"), F.col("value").alias("feature"))
 
 
 def _lookup_matches(spark: SparkSession, data_dir: str):

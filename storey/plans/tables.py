@@ -34,6 +34,28 @@ FROM osm_elements
 WHERE regexp_full_match(tags['level'], '-?[0-9]+\.?[0-9]*([;-]-?[0-9]+\.?[0-9]*)*')
 """
 
+EXPLODE_LEVELS_SQL = r"""
+WITH latest AS (
+  SELECT type, id, tags['level'] AS lv, coalesce(tags['repeat_on'], '') AS ro
+  FROM (SELECT *, row_number() OVER (PARTITION BY type, id ORDER BY version DESC) AS rn FROM osm_elements)
+  WHERE rn = 1 AND tags['level'] IS NOT NULL
+), toks AS (
+  SELECT type, id, unnest(list_concat(string_split(lv, ';'), string_split(ro, ';'))) AS tok FROM latest
+), ranges AS (
+  SELECT type, id,
+         try_cast(regexp_extract(tok, '^(-?[0-9]+)-(-?[0-9]+)$', 1) AS BIGINT) AS a,
+         try_cast(regexp_extract(tok, '^(-?[0-9]+)-(-?[0-9]+)$', 2) AS BIGINT) AS b
+  FROM toks WHERE regexp_full_match(tok, '(-?[0-9]+)-(-?[0-9]+)')
+)
+SELECT type, id, CAST(v AS DECIMAL(18,1)) AS level
+FROM ranges, generate_series(a, b) AS g(v)
+WHERE a IS NOT NULL AND b IS NOT NULL AND a <= b AND b::HUGEINT - a < 1000
+UNION ALL
+SELECT type, id, try_cast(tok AS DECIMAL(18,1)) AS level
+FROM toks
+WHERE regexp_full_match(tok, '-?[0-9]+\.?[0-9]?') AND try_cast(tok AS DECIMAL(18,1)) IS NOT NULL
+"""
+
 
 def _data(spark: SparkSession, data_dir: str) -> IndoorData:
     return IndoorData(read_elements(spark, data_dir))
