@@ -70,13 +70,13 @@ def _cell_union_udf(members: pd.Series, x0: pd.Series, y0: pd.Series, x1: pd.Ser
     return pd.DataFrame({"area_piece": areas, "parts": shapes})
 
 
-def dissolve(members: DataFrame, keys: list[str]) -> DataFrame:
+def dissolve(members: DataFrame, keys: list[str], with_shapes: bool = False) -> DataFrame:
     """Union of member polygons per ``keys + [level, access]``.
 
     ``members`` needs the key columns, ``level`` (decimal floor), ``access``,
     ``geometry`` and its envelope.  Returns the keys with ``member_count``,
-    ``area`` (union, overlaps once), the union's envelope and ``parts``, the
-    member shapes.
+    ``area`` (union, overlaps once) and the union's envelope; with
+    ``with_shapes`` also ``parts``, the member shapes, for drawing.
 
     Members are spread over the cells of a fine grid their envelope touches;
     each cell's members are gathered natively (bounded by the cell) and its
@@ -114,15 +114,17 @@ def dissolve(members: DataFrame, keys: list[str]) -> DataFrame:
         F.lit(H) - F.col("cy") * F.lit(t),
     )
     pieces = gathered.select(*keys, "level", "access", "n_home", "hxmin", "hymin", "hxmax", "hymax", piece.alias("p"))
-    return pieces.groupBy(*keys, "level", "access").agg(
+    aggs = [
         F.sum("n_home").alias("member_count"),
         F.sum("p.area_piece").alias("area"),
         F.min("hxmin").alias("xmin"),
         F.min("hymin").alias("ymin"),
         F.max("hxmax").alias("xmax"),
         F.max("hymax").alias("ymax"),
-        F.flatten(F.collect_list("p.parts")).alias("parts"),
-    )
+    ]
+    if with_shapes:
+        aggs.append(F.flatten(F.collect_list("p.parts")).alias("parts"))
+    return pieces.groupBy(*keys, "level", "access").agg(*aggs)
 
 
 # ---------------------------------------------------------------------------
@@ -162,7 +164,7 @@ def layer_area(polygons: DataFrame, walls: DataFrame, keys: list[str], with_geom
     extra_merged = [F.struct(F.lit("polygon").alias("kind"), F.col("parts").alias("parts")).alias("geometry")] if with_geometry else []
     extra_pass = ["geometry"] if with_geometry else []
     merged_members = rows.filter(F.col("open") & (F.col("is_poi") == F.lit(False)))
-    merged = dissolve(merged_members, keys).select(
+    merged = dissolve(merged_members, keys, with_shapes=with_geometry).select(
         *keys,
         F.lit(None).cast("long").alias("osm_id"),
         F.lit("area").alias("class"),
