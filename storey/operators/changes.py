@@ -21,20 +21,37 @@ def compact_changes(changes: DataFrame) -> DataFrame:
     return changes.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def store_with_changes(elements: DataFrame, changes: DataFrame) -> DataFrame:
+def store_with_changes(elements: DataFrame, changes: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Newest state of every element over the store and the changes, delete markers kept.
 
     Columns: the element columns plus ``op`` (NULL for store rows), ``seq`` and
     ``changed`` (the winning row came from a change).  On equal versions the
     stored row wins, since it is the same change.
+
+    Only elements named by the changes are re-resolved: the store is split by
+    a semi- and an anti-join on the (small) set of changed keys, so applying a
+    batch does not shuffle the whole store.  ``deduplicated`` says the store
+    already holds one row per element; otherwise its untouched part is
+    deduplicated too.
     """
-    base = elements.select(*ELEMENT_COLUMNS, F.lit(None).cast("string").alias("op"), F.lit(None).cast("long").alias("seq"), F.lit(False).alias("changed"))
+    keys = changes.select("type", "id").distinct()
+    untouched = elements.join(keys, ["type", "id"], "left_anti")
+    if not deduplicated:
+        from storey.operators.elements import latest_elements
+
+        untouched = latest_elements(untouched)
+    untouched = untouched.select(
+        *ELEMENT_COLUMNS, F.lit(None).cast("string").alias("op"), F.lit(None).cast("long").alias("seq"), F.lit(False).alias("changed")
+    )
+    touched = elements.join(keys, ["type", "id"], "left_semi").select(
+        *ELEMENT_COLUMNS, F.lit(None).cast("string").alias("op"), F.lit(None).cast("long").alias("seq"), F.lit(False).alias("changed")
+    )
     ch = changes.select(*ELEMENT_COLUMNS, "op", "seq", F.lit(True).alias("changed"))
-    both = base.unionByName(ch)
     w = Window.partitionBy("type", "id").orderBy(
         F.col("version").desc(), F.col("changed").asc(), F.col("seq").desc_nulls_last()
     )
-    return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    resolved = touched.unionByName(ch).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return untouched.unionByName(resolved)
 
 
 def live_elements(store: DataFrame) -> DataFrame:

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storey.functions import names as N
-from storey.functions import projection as P
 from storey.functions import taxonomy as X
 from storey.model import INDOOR_ZOOM, LAYER_BUFFER
 from storey.operators import layers as LY
 from storey.operators import mapping as M
 from storey.operators.elements import latest_elements
-from storey.operators.poi import CleanedPois, poi_attributes
+from storey.operators.poi import CleanedPois, clean_points_before_flag, clean_polygons, poi_attributes
 from storey.operators.shapes import interior_point_col
 from storey.operators.tiling import assign_tiles
 from storey.session import ensure_checkpoint_dir
@@ -76,7 +75,10 @@ class IndoorData:
 
     @cached_property
     def cleaned(self) -> CleanedPois:
-        return CleanedPois(self.poi_point, self.poi_polygon)
+        """Cleaned points (before the stop flag) and polygons, materialized once; stop tables on top."""
+        before = self._materialize(clean_points_before_flag(self.poi_point))
+        polygons = self._materialize(clean_polygons(self.poi_polygon))
+        return CleanedPois.from_cleaned(before, polygons)
 
     @cached_property
     def pois(self) -> DataFrame:

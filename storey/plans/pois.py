@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storey.functions import ids as I
-from storey.functions import names as N
 from storey.functions import projection as P
 from storey.functions import taxonomy as X
 from storey.model import LANGUAGE_FIELDS
 from storey.operators import poi as PO
-from storey.operators.elements import latest_elements
 from storey.plans.base import IndoorData
 from storey.session import job_folder, read_elements, read_table
 

@@ -244,6 +244,40 @@ def tileset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return tileset_metadata_of(stored, data.elements)
 
 
+def tile_size_report_of(tiles: DataFrame, top: int = 3) -> DataFrame:
+    """Per zoom: tile count, total, mean and largest compressed size, and the largest tiles' paths."""
+    from pyspark.sql import Window
+
+    sized = tiles.select("z", "x", "y", F.length("data").alias("bytes"))
+    w = Window.partitionBy("z").orderBy(F.col("bytes").desc(), "x", "y")
+    largest = (
+        sized.withColumn("_r", F.row_number().over(w))
+        .filter(F.col("_r") <= top)
+        .groupBy("z")
+        .agg(
+            F.array_join(
+                F.transform(
+                    F.sort_array(F.collect_list(F.struct(F.col("_r").alias("r"), F.format_string("%d/%d/%d", "z", "x", "y").alias("p")))),
+                    lambda e: e["p"],
+                ),
+                ",",
+            ).alias("largest")
+        )
+    )
+    stats = sized.groupBy("z").agg(
+        F.count(F.lit(1)).alias("tile_count"),
+        F.sum("bytes").alias("total_bytes"),
+        F.avg("bytes").alias("mean_bytes"),
+        F.max("bytes").alias("max_bytes"),
+    )
+    return stats.join(largest, "z")
+
+
+def tile_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compressed tile sizes per zoom of the full pyramid, to watch tiles that grow with the data."""
+    return tile_size_report_of(build_pyramid(_data(spark, data_dir)))
+
+
 # ---------------------------------------------------------------------------
 # layer statistics
 

@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from storey.model import HALF_WORLD
 from storey.operators.tiling import assign_tiles
