@@ -47,10 +47,15 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
     On a cluster the folder must be configured, since it has to be shared by
     all executors.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current
-    if not spark.sparkContext.master.startswith("local"):
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
     folder = default or tempfile.mkdtemp(prefix="storey-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", folder)
