@@ -48,7 +48,7 @@ def _token_floors_sql(token: str) -> str:
     )
 
 
-def _floors_sql(col_sql: str) -> str:
+def floors_sql(col_sql: str) -> str:
     per_token = _token_floors_sql("t")
     return (
         f"filter(flatten(transform(split(coalesce({col_sql}, ''), ';', -1), t -> {per_token})), v -> v IS NOT NULL)"
@@ -60,11 +60,11 @@ def level_floors(level: Column | str) -> Column:
     name = level if isinstance(level, str) else None
     if name is None:
         raise TypeError("level_floors takes a column name")
-    return F.expr(_floors_sql(f"`{name}`"))
+    return F.expr(floors_sql(f"`{name}`"))
 
 
 def expand_floors(level: str, repeat_on: str | None) -> Column:
     """Floors of ``level`` followed by those of ``repeat_on``, repeats kept."""
     if repeat_on is None:
-        return F.expr(_floors_sql(f"`{level}`"))
-    return F.expr(f"concat({_floors_sql(f'`{level}`')}, {_floors_sql(f'`{repeat_on}`')})")
+        return F.expr(floors_sql(f"`{level}`"))
+    return F.expr(f"concat({floors_sql(f'`{level}`')}, {floors_sql(f'`{repeat_on}`')})")
