@@ -252,15 +252,40 @@ def _encode_value(v: tuple) -> bytes:
     return _key(7, 0) + _varint(1 if val else 0)
 
 
-def encode_tile(features_by_layer: dict) -> bytes:
+def encode_feature(fid, gtype: int, cmds) -> bytes:
+    """One vector-tile Feature message without attributes."""
+    fb = bytearray()
+    if fid is not None:
+        fb += _key(1, 0) + _varint(int(fid))
+    fb += _key(3, 0) + _varint(int(gtype))
+    fb += _packed(4, [int(c) for c in cmds])
+    return _len_field(2, bytes(fb))
+
+
+@F.pandas_udf(T.BinaryType())
+def _feature_bytes_udf(fid: pd.Series, gtype: pd.Series, cmds: pd.Series) -> pd.Series:
+    return pd.Series(
+        [encode_feature(None if pd.isna(f) else int(f), int(g), c) for f, g, c in zip(fid, gtype, cmds)],
+        dtype=object,
+    )
+
+
+def encode_tile(features_by_layer: dict, raw_layers: dict | None = None) -> bytes:
     """Protobuf bytes of one tile.
 
     ``features_by_layer`` maps a layer name to a list of
-    ``(feature_id or None, attrs dict, gtype, commands)`` in output order.
+    ``(feature_id or None, attrs dict, gtype, commands)`` in output order;
+    ``raw_layers`` maps a layer name to its already encoded Feature messages.
     """
     out = bytearray()
+    raw_layers = raw_layers or {}
     for name in LAYER_ORDER:
         feats = features_by_layer.get(name)
+        if name in raw_layers:
+            body = _key(15, 0) + _varint(2) + _len_field(1, name.encode("utf-8")) + raw_layers[name]
+            body += _key(5, 0) + _varint(MVT_EXTENT)
+            out += _len_field(3, bytes(body))
+            continue
         if not feats:
             continue
         keys: dict[str, int] = {}
@@ -299,12 +324,18 @@ def _feature_sort_key(fid, attrs, cmds):
 def _build_tile(table: pa.Table) -> pa.Table:
     d = table.to_pydict()
     by_layer: dict[str, list] = {}
-    for layer, fid, keys, vals, gtype, cmds in zip(d["layer"], d["feature_id"], d["attr_keys"], d["attr_values"], d["gtype"], d["commands"]):
+    raw_layers: dict[str, bytes] = {}
+    for layer, fid, keys, vals, gtype, cmds, blob in zip(
+        d["layer"], d["feature_id"], d["attr_keys"], d["attr_values"], d["gtype"], d["commands"], d["blob"]
+    ):
+        if blob is not None:
+            raw_layers[layer] = blob
+            continue
         attrs = dict(zip(keys or [], vals or []))
         by_layer.setdefault(layer, []).append((fid, attrs, gtype, cmds))
     for layer in by_layer:
         by_layer[layer].sort(key=lambda f: _feature_sort_key(f[0], f[1], f[3]))
-    raw = encode_tile(by_layer)
+    raw = encode_tile(by_layer, raw_layers)
     data = gzip.compress(raw, compresslevel=6, mtime=0)
     return pa.table(
         {
@@ -317,9 +348,46 @@ def _build_tile(table: pa.Table) -> pa.Table:
     )
 
 
+# Layers whose features carry no attributes; they are pre-encoded and concatenated
+# in salted chunks before the per-tile group.
+PRE_ENCODED_LAYERS = ["heat"]
+
+
+def _salts(z: Column) -> Column:
+    """Chunks per tile: many at low zooms, where one tile gathers a whole region."""
+    return F.when(z <= 8, F.lit(64)).when(z <= 12, F.lit(8)).otherwise(F.lit(1))
+
+
+def _concat_sorted(sort_key: Column, payload: Column) -> Column:
+    """Binary concatenation of a group's payloads in ``sort_key`` order (linear, via hex)."""
+    items = F.array_sort(F.collect_list(F.struct(sort_key.alias("k"), payload.alias("b"))))
+    return F.unhex(F.array_join(F.transform(items, lambda e: F.hex(e["b"])), ""))
+
+
 def build_vector_tiles(clipped: DataFrame) -> DataFrame:
-    """One gzipped vector tile per ``(z, x, y)`` with at least one surviving feature."""
-    cols = clipped.select(
+    """One gzipped vector tile per ``(z, x, y)`` with at least one surviving feature.
+
+    Attribute-free layers (heat) are encoded feature by feature in an Arrow
+    UDF, concatenated per tile in salted chunks (more chunks at low zooms),
+    and only the chunks meet in the tile's group; other layers are encoded in
+    the per-tile group, which also builds their key and value tables.
+    """
+    pre = clipped.filter(F.col("layer").isin(PRE_ENCODED_LAYERS))
+    rest = clipped.filter(~F.col("layer").isin(PRE_ENCODED_LAYERS))
+    encoded = pre.select(
+        "z",
+        "x",
+        "y",
+        "layer",
+        F.col("feature_id"),
+        _feature_bytes_udf(F.col("feature_id"), F.col("gtype"), F.col("commands")).alias("fb"),
+    )
+    salt = F.pmod(F.xxhash64("feature_id", "fb"), _salts(F.col("z")))
+    chunks = encoded.withColumn("salt", salt).groupBy("z", "x", "y", "layer", "salt").agg(
+        _concat_sorted(F.struct("feature_id", "fb"), F.col("fb")).alias("chunk")
+    )
+    blobs = chunks.groupBy("z", "x", "y", "layer").agg(_concat_sorted(F.col("salt"), F.col("chunk")).alias("blob"))
+    rows = rest.select(
         "z",
         "x",
         "y",
@@ -329,10 +397,22 @@ def build_vector_tiles(clipped: DataFrame) -> DataFrame:
         F.map_values("attrs").alias("attr_values"),
         "gtype",
         "commands",
+        F.lit(None).cast("binary").alias("blob"),
+    ).unionByName(
+        blobs.select(
+            "z",
+            "x",
+            "y",
+            "layer",
+            F.lit(None).cast("long").alias("feature_id"),
+            F.lit(None).cast("array<string>").alias("attr_keys"),
+            F.lit(None).cast("array<string>").alias("attr_values"),
+            F.lit(None).cast("int").alias("gtype"),
+            F.lit(None).cast("array<bigint>").alias("commands"),
+            "blob",
+        )
     )
-    return cols.groupBy("z", "x", "y").applyInArrow(
-        _build_tile, "z int, x int, y int, data binary, key string"
-    )
+    return rows.groupBy("z", "x", "y").applyInArrow(_build_tile, "z int, x int, y int, data binary, key string")
 
 
 # ---------------------------------------------------------------------------
