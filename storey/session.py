@@ -50,11 +50,12 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
-    if current:
-        return current
     if configured:
-        sc.setCheckpointDir(configured)
+        if not current:
+            sc.setCheckpointDir(configured)
         return configured
+    if current:
+        return current
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
     folder = default or tempfile.mkdtemp(prefix="storey-checkpoints-")

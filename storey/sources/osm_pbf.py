@@ -279,11 +279,21 @@ class _Blocks(InputPartition):
         self.blocks = blocks
 
 
+def _local(path: str) -> str:
+    """A plain local path from ``file:`` URIs (``file:/x``, ``file:///x``)."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def _open(path: str):
     from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-    return filesystem, inner
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(), _local(path)
+    return fs.FileSystem.from_uri(path)
 
 
 def _list_files(path: str) -> list[str]:
@@ -291,7 +301,7 @@ def _list_files(path: str) -> list[str]:
 
     filesystem, inner = _open(path)
     info = filesystem.get_file_info(inner)
-    prefix = path[: len(path) - len(inner)] if "://" in path else ""
+    prefix = path[: len(path) - len(inner)] if "://" in path and not path.startswith("file:") else ""
     if info.type == fs.FileType.File:
         return [path]
     selector = fs.FileSelector(inner, recursive=True)
