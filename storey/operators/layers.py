@@ -193,6 +193,7 @@ def dissolve_open_areas(polygons: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def layer_transportation(steps: DataFrame, keys: list[str]) -> DataFrame:
+    """Step rows per floor; a conveying of '' or 'no' becomes NULL."""
     rows = explode_floors(steps)
     conveying = F.nullif(F.nullif(F.col("conveying"), F.lit("")), F.lit("no"))
     return rows.select(*keys, "osm_id", "class", conveying.alias("conveying"), F.col("floor").alias("level"))
@@ -218,6 +219,7 @@ def layer_area_name(labels: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def layer_heat(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Heat rows: the signed id of each placed point."""
     return points.select(*keys, F.col("osm_id").alias("id"))
 
 

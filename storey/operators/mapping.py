@@ -56,15 +56,18 @@ def prune_tags(tags: Column) -> Column:
 
 
 def tag_string(tags: Column, key: str) -> Column:
+    """Tag value, or '' when absent."""
     return F.coalesce(tags.getItem(key), F.lit(""))
 
 
 def tag_bool(tags: Column, key: str) -> Column:
+    """False for an absent tag and for '', 'no', 'false' and '0'; true otherwise."""
     v = tags.getItem(key)
     return ~(v.isNull() | v.isin("", "no", "false", "0"))
 
 
 def tag_int(tags: Column, key: str) -> Column:
+    """Tag value as an integer when it is an optional '-' and ASCII digits; NULL otherwise."""
     v = tags.getItem(key)
     return F.when(v.rlike(r"^-?[0-9]+\z"), v.try_cast("int"))
 
@@ -183,6 +186,7 @@ def build_features(elements: DataFrame, latest: DataFrame | None = None, only: D
 
 
 def map_features(features: DataFrame) -> DataFrame:
+    """Routing result: one row per table and signed id with the matched tag pair."""
     return features.select("table_name", "osm_id", "mapping_key", "mapping_value")
 
 
@@ -192,6 +196,7 @@ def _envelope_cols() -> list[Column]:
 
 
 def map_indoor_polygons(features: DataFrame) -> DataFrame:
+    """The indoor_polygon table: class from the matched value, tag columns, pruned tags, envelope."""
     t = F.col("tags")
     return features.filter(F.col("table_name") == "indoor_polygon").select(
         "osm_id",
@@ -212,6 +217,7 @@ def map_indoor_polygons(features: DataFrame) -> DataFrame:
 
 
 def map_walls(features: DataFrame) -> DataFrame:
+    """The indoor_linestring table of walls."""
     t = F.col("tags")
     return features.filter(F.col("table_name") == "indoor_linestring").select(
         "osm_id",
@@ -224,6 +230,7 @@ def map_walls(features: DataFrame) -> DataFrame:
 
 
 def map_steps(features: DataFrame) -> DataFrame:
+    """The transportation_linestring table of steps."""
     t = F.col("tags")
     return features.filter(F.col("table_name") == "transportation_linestring").select(
         "osm_id",
@@ -266,6 +273,7 @@ def _poi_columns() -> list[Column]:
 
 
 def map_poi_points(features: DataFrame) -> DataFrame:
+    """The poi_point table with its typed columns and position."""
     return features.filter(F.col("table_name") == "poi_point").select(
         *_poi_columns(),
         "geometry",
@@ -275,6 +283,7 @@ def map_poi_points(features: DataFrame) -> DataFrame:
 
 
 def map_poi_polygons(features: DataFrame) -> DataFrame:
+    """The poi_polygon table with its typed columns, area and envelope."""
     return features.filter(F.col("table_name") == "poi_polygon").select(
         *_poi_columns(),
         "area",

@@ -129,11 +129,13 @@ def clean_names_and_tags(df: DataFrame, with_atms: bool) -> DataFrame:
 
 
 def clean_points_before_flag(points: DataFrame) -> DataFrame:
+    """POI points cleaned up to (not including) the main-stop flag."""
     df = clean_names_and_tags(points.select(*POI_COLUMNS, "geometry"), with_atms=True)
     return _finish(df, "point")
 
 
 def clean_polygons(polygons: DataFrame) -> DataFrame:
+    """POI polygons turned into points where valid and cleaned; never a main stop."""
     df = poi_polygons_to_points(polygons.select(*POI_COLUMNS, "area", "geometry"))
     df = clean_names_and_tags(df, with_atms=False)
     return _finish(df, "polygon").withColumn("agg_stop", F.lit(None).cast("int"))
@@ -144,6 +146,7 @@ def clean_polygons(polygons: DataFrame) -> DataFrame:
 
 
 def transit_stops(cleaned_points: DataFrame) -> DataFrame:
+    """Cleaned points whose subclass is a transit stop mode."""
     return cleaned_points.filter(X.is_stop(F.col("subclass"))).select("osm_id", "subclass", "uic_ref", "x", "y")
 
 
@@ -211,6 +214,7 @@ class CleanedPois:
 
 
 def clean_report(pois: DataFrame) -> DataFrame:
+    """Compact view of cleaned POIs: subclass, name, sorted tag text, geometry kind, point and main-stop flag."""
     return pois.select(
         "source",
         "osm_id",

@@ -115,6 +115,7 @@ class IndoorData:
 
 
 def point_envelope(df: DataFrame, x: str = "px", y: str = "py") -> DataFrame:
+    """Adds an envelope of zero size around a point column pair."""
     return df.withColumn("xmin", F.col(x)).withColumn("xmax", F.col(x)).withColumn("ymin", F.col(y)).withColumn("ymax", F.col(y))
 
 
@@ -123,6 +124,7 @@ def point_envelope(df: DataFrame, x: str = "px", y: str = "py") -> DataFrame:
 
 
 def tiled_layer_area(data: IndoorData) -> DataFrame:
+    """Area layer over all zoom-17 tiles."""
     b = LAYER_BUFFER["area"]
     polys = assign_tiles(data.indoor_polygon, INDOOR_ZOOM, INDOOR_ZOOM, b)
     walls = assign_tiles(data.indoor_linestring, INDOOR_ZOOM, INDOOR_ZOOM, b)
@@ -130,16 +132,19 @@ def tiled_layer_area(data: IndoorData) -> DataFrame:
 
 
 def tiled_layer_transportation(data: IndoorData) -> DataFrame:
+    """Transportation layer over all zoom-17 tiles."""
     steps = assign_tiles(data.transportation_linestring, INDOOR_ZOOM, INDOOR_ZOOM, LAYER_BUFFER["transportation"])
     return LY.layer_transportation(steps, TILE_KEYS)
 
 
 def tiled_layer_area_name(data: IndoorData) -> DataFrame:
+    """Area-name layer over all zoom-17 tiles."""
     labels = assign_tiles(point_envelope(data.area_points), INDOOR_ZOOM, INDOOR_ZOOM, LAYER_BUFFER["area_name"])
     return LY.layer_area_name(labels, TILE_KEYS)
 
 
 def tiled_layer_heat(data: IndoorData, minzoom: int = 0, maxzoom: int = INDOOR_ZOOM - 1) -> DataFrame:
+    """Heat layer over the zooms below the indoor zoom."""
     pts = assign_tiles(point_envelope(data.heat_points), minzoom, maxzoom, LAYER_BUFFER["heat"])
     return LY.layer_heat(pts, TILE_KEYS)
 
@@ -151,9 +156,11 @@ def ranked_pois(data: IndoorData) -> DataFrame:
 
 
 def tiled_layer_poi(data: IndoorData) -> DataFrame:
+    """POI layer over all zoom-17 tiles."""
     return LY.layer_poi(ranked_pois(data), TILE_KEYS)
 
 
 def tiled_dissolve(data: IndoorData) -> DataFrame:
+    """Merged open areas over all zoom-17 tiles."""
     polys = assign_tiles(data.indoor_polygon, INDOOR_ZOOM, INDOOR_ZOOM, LAYER_BUFFER["area"])
     return LY.dissolve_open_areas(polys, TILE_KEYS)

@@ -53,15 +53,18 @@ def clean_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reclassify_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subclass after turning generic stations into subway stations or halts."""
     return PO.reclassify_stations(_raw_pois(_data(spark, data_dir))).select("source", "osm_id", "subclass")
 
 
 def name_atms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of unnamed cash machines taken from their operator or network (points only)."""
     pts = PO.reclassify_stations(_data(spark, data_dir).poi_point)
     return PO.name_atms(pts).select("osm_id", "name", F.col("tags")["name"].alias("name_tag"))
 
 
 def name_lockers_and_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of unnamed parcel lockers and chargers from brand or operator plus ref."""
     data = _data(spark, data_dir)
     pts = PO.name_atms(PO.reclassify_stations(data.poi_point.withColumn("source", F.lit("point"))))
     polys = PO.reclassify_stations(data.poi_polygon.withColumn("source", F.lit("polygon")))
@@ -71,6 +74,7 @@ def name_lockers_and_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_name_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Latin, non-Latin and international name tags after enrichment."""
     data = _data(spark, data_dir)
     pts = PO.name_lockers_and_chargers(PO.name_atms(PO.reclassify_stations(data.poi_point.withColumn("source", F.lit("point")))))
     polys = PO.name_lockers_and_chargers(PO.reclassify_stations(data.poi_polygon.withColumn("source", F.lit("polygon"))))
@@ -96,17 +100,20 @@ def poi_polygons_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_pois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display class of every cleaned POI by the first matching taxonomy rule."""
     pois = _data(spark, data_dir).pois
     return pois.select("source", "osm_id", X.poi_class(F.col("subclass"), F.col("mapping_key")).alias("class"))
 
 
 def prioritize_pois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label priority of every cleaned POI: important classes first, unnamed last."""
     pois = _data(spark, data_dir).pois
     cls = X.poi_class(F.col("subclass"), F.col("mapping_key"))
     return pois.select("source", "osm_id", X.poi_priority(F.col("name"), cls).alias("priority"))
 
 
 def refine_poi_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail subclass, normalized layer and indoor flag of every cleaned POI."""
     a = PO.poi_attributes(_data(spark, data_dir).pois)
     return a.select(
         "source", "osm_id", F.col("subclass_out").alias("subclass"), F.col("layer_out").alias("layer"),
@@ -115,6 +122,7 @@ def refine_poi_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """POI names with English and German fallbacks and the ref, as the POI layer shows them."""
     a = PO.poi_attributes(_data(spark, data_dir).pois)
     return a.select(
         "source", "osm_id", F.col("name_out").alias("name"), F.col("name_en_out").alias("name_en"),
@@ -123,11 +131,13 @@ def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_global_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Public id (type:number) of every mapped POI."""
     raw = _raw_pois(_data(spark, data_dir))
     return raw.select("source", "osm_id", I.global_id(F.col("osm_id")).alias("id"))
 
 
 def add_feature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tile feature key of every mapped POI, distinct between points and polygons."""
     raw = _raw_pois(_data(spark, data_dir))
     return raw.select(
         "source", "osm_id", I.feature_key(F.col("osm_id"), F.col("source") == "polygon").alias("feature_key")
@@ -135,19 +145,23 @@ def add_feature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_global_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed internal id of every lookup request's public id (NULL when it does not parse)."""
     lookups = read_table(spark, data_dir, "poi_lookups")
     return lookups.select("request_id", I.resolve_global_id(F.col("global_id")).alias("osm_id"))
 
 
 def stop_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop count and centroid per station code."""
     return _data(spark, data_dir).cleaned.centroids
 
 
 def rank_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each station's stops by mode, then distance to the centroid."""
     return _data(spark, data_dir).cleaned.stop_ranks
 
 
 def flag_main_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main-stop flag of every cleaned POI point."""
     return _data(spark, data_dir).cleaned.points.select("osm_id", "agg_stop")
 
 

@@ -77,18 +77,22 @@ def map_indoor_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_walls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walls (indoor=wall) as lines, with floors and envelope."""
     return _data(spark, data_dir).indoor_linestring.drop("geometry")
 
 
 def map_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stairs and escalators (highway=steps) as lines, with conveying, floors and envelope."""
     return _data(spark, data_dir).transportation_linestring.drop("geometry")
 
 
 def map_poi_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """POI nodes with their typed columns and Web Mercator position."""
     return _data(spark, data_dir).poi_point.drop("geometry", "tags")
 
 
 def map_poi_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """POI closed ways and multipolygons with typed columns, planar area and envelope."""
     return _data(spark, data_dir).poi_polygon.drop("geometry", "tags")
 
 

@@ -139,6 +139,7 @@ def tile_feature_rows(data: IndoorData, minzoom: int = 0, maxzoom: int = 17, box
 
 
 def tiles_from_features(features: DataFrame) -> DataFrame:
+    """Clipped, encoded and gzipped tiles from stacked tile features."""
     return VT.build_vector_tiles(VT.clip_to_tiles(features))
 
 
