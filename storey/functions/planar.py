@@ -8,8 +8,6 @@ Spark partitions and shuffles the work.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
 
@@ -449,9 +447,3 @@ def dedupe_consecutive(a: np.ndarray) -> np.ndarray:
     keep[1:] = np.any(a[1:] != a[:-1], axis=1)
     return a[keep]
 
-
-def to_float_or_none(v):
-    if v is None:
-        return None
-    f = float(v)
-    return None if math.isnan(f) else f
