@@ -11,8 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from storey.model import ELEMENT_SCHEMA
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers, once per Spark application.
+
+    The package is zipped on the driver and added with ``addPyFile``, so
+    executors import it whatever their working folder or Python path.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="storey-package-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "storey"), "zip", root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table stored as ``<data_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
