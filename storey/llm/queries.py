@@ -10,8 +10,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storey.llm import exact_copies, near_duplicates, pieces, token_files
+from storey.llm import benchmarks, exact_copies, languages, near_duplicates, pieces, token_files
 from storey.session import ensure_checkpoint_dir, read_table, scratch_path
 
 
@@ -31,11 +32,24 @@ def token_file_directory(spark: SparkSession, data_dir: str, tokenizer: str | No
     return token_files.read_token_files(spark.read.parquet(path))
 
 
+def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that has seen none of the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = languages.fold(F.col("doc_id")) == 2
+    found = languages.predict(docs, languages.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, percent=85)
 
 
+def benchmark_hits_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat ten words in a row of a benchmark item."""
+    return benchmarks.hit_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are equal but for white space, with the row that stays."""
     return exact_copies.copy_groups(read_table(spark, data_dir, "documents"))
