@@ -178,3 +178,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def fold(doc_id: Column) -> Column:
     """Quarter of the corpus that a document belongs to, by the checksum of its id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4
+
+
+def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the documents whose language the model can't tell."""
+    dropped = predict(docs, model).where("not accepted").select(F.col("doc_id").alias("_dropped"))
+    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storey.llm import benchmarks, exact_copies, languages, near_duplicates, pieces, token_files
+from storey.llm import benchmarks, exact_copies, languages, near_duplicates, personal_data, pieces, token_files, web_pages
 from storey.session import ensure_checkpoint_dir, read_table, scratch_path
 
 
@@ -50,6 +50,12 @@ def benchmark_hits_of_documents(spark: SparkSession, data_dir: str) -> DataFrame
     return benchmarks.hit_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def personal_data_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return personal_data.personal_data(docs, personal_data.train(docs))
+
+
 def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are equal but for white space, with the row that stays."""
     return exact_copies.copy_groups(read_table(spark, data_dir, "documents"))
@@ -58,3 +64,8 @@ def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pieces_of_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     return pieces.piece_table(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model", model).read_bytes())
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return web_pages.main_text(read_table(spark, data_dir, "pages"))
