@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storey.llm import benchmarks, exact_copies, languages, near_duplicates, personal_data, pieces, token_files, web_pages
+from storey.llm import benchmarks, exact_copies, languages, near_duplicates, personal_data, pieces, repeats, token_files, web_pages
 from storey.session import ensure_checkpoint_dir, read_table, scratch_path
 
 
@@ -69,3 +69,8 @@ def pieces_of_documents(spark: SparkSession, data_dir: str, model: str | None =
 def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return web_pages.main_text(read_table(spark, data_dir, "pages"))
+
+
+def repeats_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents hold."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
