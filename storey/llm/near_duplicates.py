@@ -221,7 +221,8 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80,
     loose = connected_components(links).withColumnsRenamed({"node": "rep", "component": "cluster"})
     loose = materialize(loose.join(sets.select("rep", "n_shingles"), "rep"), "clusters")
     sizes = loose.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = texts.join(loose.join(sizes, "cluster").select("rep", "cluster", "blocks"), F.col("doc_id") == F.col("rep"))
+    # grows with the corpus, so it is never broadcast
+    members = texts.join(loose.join(sizes, "cluster").select("rep", "cluster", "blocks").hint("merge"), F.col("doc_id") == F.col("rep"))
     full = members.select("rep", "cluster", "blocks", "text").mapInArrow(_full_sets(width), "rep long, cluster long, blocks int, hashes binary")
     exact = materialize(
         _block_pairs(full, "cluster").repartition("block").sortWithinPartitions("block").mapInArrow(_compare_sets(percent), "a long, b long, node long"), "links"
