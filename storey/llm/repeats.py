@@ -25,7 +25,7 @@ from storey.llm.shingles import mix, span_hashes
 from storey.llm.tables import groups, materialize, packed, slices
 
 #: Bytes of text that one bucket stands for.
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 10_000_000
 #: Longest piece of a text that is sampled at once.
 PIECE = 8_000_000
 
