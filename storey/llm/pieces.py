@@ -122,6 +122,24 @@ def _decode(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
+def _encode_and_decode(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Ids of each text and whether they decode to it, without sending either back in between."""
+
+    def run(batches):
+        pieces = piece_model(model)
+        for batch in batches:
+            _, offsets = packed(batch.column("text"))
+            for a, b in slices(offsets, 500_000):
+                texts = batch.column("text").slice(a, b - a)
+                ids, at = pieces.encode(texts)
+                ids, ends = ids.astype(np.int32), at.tolist()
+                same = [pieces.decode(ids[x:y].tolist()) == (t or "") for x, y, t in zip(ends[:-1], ends[1:], texts.to_pylist())]
+                lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), pa.array(np.diff(at)), lists, pa.array(same)], ["doc_id", "n_pieces", "piece_ids", "lossless"])
+
+    return run
+
+
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, text`` of ``docs`` with ``piece_ids``, the ids of the whole text; empty for null and empty texts."""
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -137,6 +155,5 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 
 def piece_table(docs: DataFrame, model: bytes) -> DataFrame:
     """Ids of every document, decoded again to check them: ``doc_id, n_pieces, piece_ids, lossless``."""
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    lossless = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", lossless.alias("lossless"))
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(_encode_and_decode(model), f"doc_id {dict(rows.dtypes)['doc_id']}, n_pieces long, piece_ids array<int>, lossless boolean")

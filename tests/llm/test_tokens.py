@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from storey.llm.pieces import PieceModel, piece_table
+from storey.llm.pieces import PieceModel, decode_pieces, encode_pieces, piece_table
 from storey.llm import token_files
 from storey.llm.token_files import WaveletMatrix, read_token_files, write_token_files
 
@@ -55,6 +55,8 @@ def test_pieces_equal_the_sentencepiece_library(spark, odd_texts):
     for i, text in enumerate(texts):
         assert got[i].piece_ids == known.encode(text or "") and got[i].n_pieces == len(got[i].piece_ids)
         assert got[i].lossless == ("▁" not in (text or ""))  # the marker itself reads as a blank
+    back = decode_pieces(encode_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model), model)
+    assert all(r.decoded == (r.text or "").replace("▁", " ") for r in back.collect())
 
 
 def test_unigram_model():
