@@ -239,6 +239,8 @@ def is_valid_polygon(parts) -> bool:
             inside = [_point_in_ring(px, py, shell) for px, py in hole[:-1]]
             if not any(inside):
                 return False
+            if any(other is not hole and all(_point_in_ring(px, py, other) for px, py in hole[:-1]) for other in rings[1:]):
+                return False
         all_segments.append([_segments(r) for r in rings])
     # rings of one part, and rings of different parts, may touch but not cross
     flat = [(pi, ri, s) for pi, rs in enumerate(all_segments) for ri, s in enumerate(rs)]
@@ -419,15 +421,12 @@ def clip_line(line: np.ndarray, box):
                 pieces.append(np.array(cur))
                 cur = []
             continue
-        a = (px + t0 * dx, py + t0 * dy)
-        b = (px + t1 * dx, py + t1 * dy)
-        if not cur:
-            cur = [a, b]
-        elif cur[-1] == a:
+        # uncut ends keep their vertex, so that neighbouring segments meet exactly
+        b = (px + t1 * dx, py + t1 * dy) if t1 < 1.0 else (qx, qy)
+        if cur:
             cur.append(b)
         else:
-            pieces.append(np.array(cur))
-            cur = [a, b]
+            cur = [(px + t0 * dx, py + t0 * dy) if t0 > 0.0 else (px, py), b]
         if t1 < 1.0:
             pieces.append(np.array(cur))
             cur = []

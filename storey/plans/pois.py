@@ -65,21 +65,13 @@ def name_atms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_lockers_and_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of unnamed parcel lockers and chargers from brand or operator plus ref."""
-    data = _data(spark, data_dir)
-    pts = PO.name_atms(PO.reclassify_stations(data.poi_point.withColumn("source", F.lit("point"))))
-    polys = PO.reclassify_stations(data.poi_polygon.withColumn("source", F.lit("polygon")))
-    cols = ["source", "osm_id", "subclass", "name", "tags"]
-    both = pts.select(*cols).unionByName(polys.select(*cols))
+    both = _raw_pois(_data(spark, data_dir))
     return PO.name_lockers_and_chargers(both).select("source", "osm_id", "name", F.col("tags")["name"].alias("name_tag"))
 
 
 def enrich_name_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Latin, non-Latin and international name tags after enrichment."""
-    data = _data(spark, data_dir)
-    pts = PO.name_lockers_and_chargers(PO.name_atms(PO.reclassify_stations(data.poi_point.withColumn("source", F.lit("point")))))
-    polys = PO.name_lockers_and_chargers(PO.reclassify_stations(data.poi_polygon.withColumn("source", F.lit("polygon"))))
-    cols = ["source", "osm_id", "subclass", "name", "tags"]
-    both = PO.enrich_name_tags(pts.select(*cols).unionByName(polys.select(*cols)))
+    both = PO.enrich_name_tags(_raw_pois(_data(spark, data_dir)))
     t = F.col("tags")
     return both.select(
         "source", "osm_id", t["name:latin"].alias("name_latin"), t["name:nonlatin"].alias("name_nonlatin"),

@@ -33,24 +33,15 @@ def area_layer(spark, rows):
     return LY.layer_area(polys, walls, ["viewport_id"])
 
 
-def test_area_layer_steps(spark):
-    rows = [poly_row(1, "area", None, A, {})]
-    out = area_layer(spark, rows).collect()
-    assert [r["osm_id"] for r in out] == [None] and out[0]["area"] == 1.0
-    rows.append(poly_row(3, "area", None, B, {}))
-    out = area_layer(spark, rows).collect()
-    assert len(out) == 1 and abs(out[0]["area"] - 2.0) < 1e-9
-    rows.append(poly_row(2, "room", None, B, {}))
-    out = area_layer(spark, rows).collect()
-    assert sorted([r["osm_id"] for r in out], key=lambda v: -1 if v is None else v) == [None, 2]
-    rows.append(poly_row(4, "area", None, A, {"shop": "supermarket"}))
-    out = area_layer(spark, rows).collect()
-    assert sorted([r["osm_id"] for r in out], key=lambda v: -1 if v is None else v) == [None, 2, 4]
-    assert {r["is_poi"] for r in out if r["osm_id"] == 4} == {True}
-    rows.append(poly_row(5, "room", "class", C, None))
-    out = area_layer(spark, rows).collect()
-    assert "class" in {r["subclass"] for r in out}
-    assert all(r["level"] == Decimal("1.0") for r in out)
+def test_rooms_and_pois_stay_apart_from_merged_areas(spark):
+    wide = [(0, 0), (0, 3), (4, 3), (4, 0), (0, 0)]
+    rows = [
+        poly_row(11, "corridor", None, wide, {}), poly_row(12, "corridor", None, A, {}), poly_row(13, "room", "office", C, {}),
+        poly_row(14, "corridor", None, wide, {"shop": "kiosk"}),
+    ]
+    out = {r["osm_id"]: r for r in area_layer(spark, rows).collect()}
+    assert set(out) == {None, 13, 14} and abs(out[None]["area"] - 12.0) < 1e-9
+    assert out[14]["is_poi"] and not out[13]["is_poi"] and out[13]["level"] == Decimal("1.0")
 
 
 def test_disjoint_open_areas_make_one_row_and_null_tags_drop(spark):

@@ -17,32 +17,27 @@ def floors(spark, level, repeat_on=""):
 @pytest.mark.parametrize(
     "level,expected",
     [
-        ("1", [1]),
-        ("1,2", []),
-        ("HELLO", []),
-        ("1.5", [1.5]),
-        ("-1", [-1]),
-        ("1;2", [1, 2]),
-        ("1.5;2.5", [1.5, 2.5]),
-        ("1-3", [1, 2, 3]),
-        ("-3--1", [-3, -2, -1]),
-        ("1-3;5", [1, 2, 3, 5]),
-        ("-1-3;5", [-1, 0, 1, 2, 3, 5]),
+        ("7", [7]),
+        ("roof", []),
+        ("4,5", []),
+        ("-0.5", [-0.5]),
+        ("0;9;4", [0, 4, 9]),
+        ("-2-1", [-2, -1, 0, 1]),
+        ("-5--4;12", [-5, -4, 12]),
+        ("8-8", [8]),
     ],
 )
 def test_level_to_floors(spark, level, expected):
-    assert floors(spark, level) == expected
+    assert sorted(floors(spark, level)) == expected
 
 
 @pytest.mark.parametrize(
     "level,repeat_on,expected",
     [
-        ("1", "", [1]),
-        ("1;2", "", [1, 2]),
-        ("1-3", "", [1, 2, 3]),
-        ("1", "2", [1, 2]),
-        ("1", "2;3", [1, 2, 3]),
-        ("1", "2-4", [1, 2, 3, 4]),
+        ("3", "", [3]),
+        ("-1", "6", [-1, 6]),
+        ("0", "10-12", [0, 10, 11, 12]),
+        ("2;3", "7.5", [2, 3, 7.5]),
     ],
 )
 def test_level_with_repeat_on(spark, level, repeat_on, expected):

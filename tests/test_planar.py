@@ -84,3 +84,17 @@ def test_clip_ring_and_line():
     assert abs(G.signed_area(c)) == pytest.approx(25)
     pieces = G.clip_line(ring((-5, 1), (5, 1), (5, 20)), (0, 0, 10, 10))
     assert len(pieces) == 1 and pieces[0][0].tolist() == [0, 1] and pieces[0][-1].tolist() == [5, 10]
+
+
+def test_line_inside_the_box_stays_whole():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        line = rng.uniform(0.001, 9.999, (rng.integers(2, 12), 2))
+        pieces = G.clip_line(line, (0, 0, 10, 10))
+        assert len(pieces) == 1 and (pieces[0] == line).all()
+
+
+def test_hole_inside_a_hole_is_invalid():
+    square = lambda a, b: ring((a, a), (a, b), (b, b), (b, a), (a, a))
+    assert not G.is_valid_polygon([[square(0, 10), square(1, 9), square(3, 5)]])
+    assert G.is_valid_polygon([[square(0, 10), square(1, 3), square(4, 5)]])

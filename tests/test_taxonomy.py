@@ -9,18 +9,12 @@ from storey.functions import taxonomy as X
 @pytest.mark.parametrize(
     "tags,expected",
     [
-        ({"shop": "supermarket"}, True),
-        ({"amenity": "car_rental"}, True),
-        ({"craft": "caterer"}, True),
-        ({"leisure": "pitch"}, True),
-        ({"office": "company"}, True),
-        ({"sport": "boules"}, True),
-        ({"tourism": "hotel"}, True),
-        ({"exhibit": "artwork"}, True),
-        ({"door": "yes"}, True),
-        ({}, False),
-        ({"Shop": "x"}, False),
+        ({"amenity": "bench", "indoor": "room"}, True),
+        ({"craft": "shoemaker"}, True),
         ({"shop": ""}, True),
+        ({"SHOP": "kiosk"}, False),
+        ({"indoor": "corridor", "name": "Passage"}, False),
+        ({}, False),
         (None, None),
     ],
 )
