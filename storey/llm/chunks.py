@@ -17,7 +17,7 @@ class ChunkEncoder:
     ``most`` chunks, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], most: int = 3_000_000):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self.clear()
 
