@@ -264,93 +264,82 @@ def is_valid_polygon(parts) -> bool:
 # union area by vertical slabs
 
 
-def _oriented_edges(parts):
-    """Edges of all rings oriented so that shells wind positively and holes negatively."""
-    edges = []
-    for rings in parts:
-        for i, ring in enumerate(rings):
-            if len(ring) < 4:
-                continue
-            a = signed_area(ring)
-            if a == 0:
-                continue
-            want_positive = i == 0
-            r = ring if (a > 0) == want_positive else ring[::-1]
-            edges.append(np.stack([r[:-1], r[1:]], axis=1))
-    if not edges:
-        return np.zeros((0, 2, 2))
-    return np.concatenate(edges)
+def _edges(polygons) -> tuple[np.ndarray, np.ndarray]:
+    """Edges ``x1, y1, x2, y2`` of all rings, and for each the number of the part it belongs to."""
+    edges, owner, k = [np.zeros((0, 4))], [np.zeros(0, dtype=np.int64)], 0
+    for parts in polygons:
+        for rings in parts:
+            for ring in rings:
+                edges.append(np.hstack([ring[:-1], ring[1:]]))
+                owner.append(np.full(len(ring) - 1, k))
+            k += 1
+    return np.concatenate(edges), np.concatenate(owner)
+
+
+def _crossing_xs(ax, ay, bx, by) -> list[np.ndarray]:
+    """x of every point where two edges meet; a block of edges at a time, so memory does not grow with the square."""
+    n, found = len(ax), []
+    step = max(1, 2_000_000 // max(n, 1))
+    dx, dy = bx - ax, by - ay
+    for s in range(0, n, step):
+        i = slice(s, s + step)
+        ex, ey = ax[None, :] - ax[i, None], ay[None, :] - ay[i, None]
+        denom = dx[i, None] * dy[None, :] - dy[i, None] * dx[None, :]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t = (ex * dy[None, :] - ey * dx[None, :]) / denom
+            u = (ex * dy[i, None] - ey * dx[i, None]) / denom
+        ok = (denom != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
+        found.append((ax[i, None] + t * dx[i, None])[ok])
+    return found
 
 
 def union_area(polygons, box=None) -> float:
-    """Area of the union of polygons, optionally restricted to ``box = (x0, y0, x1, y1)``.
+    """Area of the union of polygons, optionally restricted to ``box = (x0, y0, x1, y1)``, whose sides may be infinite.
 
     Between consecutive breakpoints (vertex x values, pairwise edge crossings
     and box crossings) the covered length of a vertical line changes linearly,
     so the area of each slab is its width times the covered length at its
-    middle.  Coverage counts winding numbers of consistently oriented rings.
+    middle.  A part covers what lies between its first and second edge along
+    the line, its third and fourth, and so on; so a ring that crosses itself
+    takes nothing away from its neighbours.
     """
-    edges = np.concatenate([_oriented_edges(p) for p in polygons]) if polygons else np.zeros((0, 2, 2))
-    if len(edges) == 0:
+    x0, y0, x1, y1 = box or (-np.inf, -np.inf, np.inf, np.inf)
+    edges, owner = _edges(polygons)
+    lo, hi = np.minimum(edges[:, 0], edges[:, 2]), np.maximum(edges[:, 0], edges[:, 2])
+    used = (lo < hi) & (lo < x1) & (hi > x0)
+    edges, owner, lo, hi = edges[used], owner[used], lo[used], hi[used]
+    if not len(edges):
         return 0.0
-    ax, ay = edges[:, 0, 0], edges[:, 0, 1]
-    bx, by = edges[:, 1, 0], edges[:, 1, 1]
-    nonvertical = ax != bx
-    ax, ay, bx, by = ax[nonvertical], ay[nonvertical], bx[nonvertical], by[nonvertical]
-    if len(ax) == 0:
-        return 0.0
-    if box is None:
-        x0, x1 = min(ax.min(), bx.min()), max(ax.max(), bx.max())
-        y0, y1 = -np.inf, np.inf
-    else:
-        x0, y0, x1, y1 = box
-    breaks = [ax, bx, np.array([x0, x1])]
-    # pairwise crossings
-    seg = np.stack([np.stack([ax, ay], 1), np.stack([bx, by], 1)], axis=1)
-    n = len(seg)
-    if n > 1:
-        d1x, d1y = (bx - ax)[:, None], (by - ay)[:, None]
-        d2x, d2y = (bx - ax)[None, :], (by - ay)[None, :]
-        denom = d1x * d2y - d1y * d2x
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t = ((ax[None, :] - ax[:, None]) * d2y - (ay[None, :] - ay[:, None]) * d2x) / denom
-            u = ((ax[None, :] - ax[:, None]) * d1y - (ay[None, :] - ay[:, None]) * d1x) / denom
-        ok = (denom != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
-        if ok.any():
-            xi = (ax[:, None] + t * d1x)[ok]
-            breaks.append(xi)
-    if np.isfinite(y0):
-        for yc in (y0, y1):
+    ax, ay, bx, by = edges.T
+    breaks = [ax, bx, np.array([x0, x1]), *_crossing_xs(ax, ay, bx, by)]
+    for yc in (y0, y1):
+        if np.isfinite(yc):
             with np.errstate(divide="ignore", invalid="ignore"):
                 t = (yc - ay) / (by - ay)
-            ok = (by != ay) & (t > 0) & (t < 1)
-            breaks.append((ax + t * (bx - ax))[ok])
+            breaks.append((ax + t * (bx - ax))[(by != ay) & (t > 0) & (t < 1)])
     xs = np.unique(np.concatenate(breaks))
-    xs = xs[(xs >= x0) & (xs <= x1)]
+    xs = xs[np.isfinite(xs) & (xs >= x0) & (xs <= x1)]
     if len(xs) < 2:
         return 0.0
-    mids = (xs[:-1] + xs[1:]) / 2.0
-    widths = xs[1:] - xs[:-1]
-    lo = np.minimum(ax, bx)
-    hi = np.maximum(ax, bx)
-    direction = np.where(bx > ax, 1, -1)
+    mids, widths = (xs[:-1] + xs[1:]) / 2.0, np.diff(xs)
+    first, last = np.searchsorted(xs, lo), np.minimum(np.searchsorted(xs, hi), len(mids))
+    # edges over each slab, to work on a bounded number of (slab, edge) pairs at a time
+    load = np.cumsum(np.bincount(first, minlength=len(xs) + 1) - np.bincount(last, minlength=len(xs) + 1))[: len(mids)]
+    block = np.cumsum(load) // 2_000_000
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(mids)]])
     total = 0.0
-    chunk = max(1, 4_000_000 // max(len(ax), 1))
-    for s in range(0, len(mids), chunk):
-        xm = mids[s:s + chunk][:, None]
-        active = (lo[None, :] <= xm) & (xm < hi[None, :])
-        yv = ay[None, :] + (xm - ax[None, :]) * (by - ay)[None, :] / (bx - ax)[None, :]
-        yv = np.where(active, np.clip(yv, y0, y1), np.inf)
-        dv = np.where(active, direction[None, :], 0)
-        order = np.argsort(yv, axis=1)
-        ys = np.take_along_axis(yv, order, axis=1)
-        ds = np.take_along_axis(dv, order, axis=1)
-        cover = np.cumsum(ds, axis=1)[:, :-1]
-        with np.errstate(invalid="ignore"):
-            gaps = ys[:, 1:] - ys[:, :-1]
-        gaps = np.where(np.isfinite(gaps), gaps, 0.0)
-        covered = (gaps * (cover > 0)).sum(axis=1)
-        total += float((covered * widths[s:s + chunk]).sum())
+    for s0, s1 in zip(cuts[:-1], cuts[1:]):
+        a, n = np.maximum(first, s0), np.maximum(np.minimum(last, s1) - np.maximum(first, s0), 0)
+        e = np.repeat(np.arange(len(n)), n)
+        slab = np.arange(len(e)) - np.repeat(np.cumsum(n) - n, n) + a[e]
+        y = ay[e] + (mids[slab] - ax[e]) * (by[e] - ay[e]) / (bx[e] - ax[e])
+        order = np.lexsort((y, owner[e], slab))  # each part has an even number of edges over a slab
+        step = np.empty(len(e), dtype=np.int64)
+        step[order] = np.where(np.arange(len(e)) % 2 == 0, 1, -1)
+        y = np.clip(y, y0, y1)
+        order = np.lexsort((-step, y, slab))
+        covered = np.cumsum(step[order])[:-1] > 0
+        total += float((np.diff(y[order]) * widths[slab[order][:-1]])[covered].sum())
     return total
 
 
@@ -358,40 +347,66 @@ def union_area(polygons, box=None) -> float:
 # clipping
 
 
-def clip_ring(ring: np.ndarray, box) -> np.ndarray:
-    """Sutherland-Hodgman clip of a closed ring to ``box``; returns a closed ring (maybe empty)."""
+def _clip_side(rings, axis: int, limit: float, above: bool):
+    """``(ring, is_hole)`` pairs cut to one side of the line where coordinate ``axis`` equals ``limit``.
+
+    The pieces of the rings on that side end on the line.  Sorted along it,
+    the first end belongs with the second, the third with the fourth: between
+    them the line runs through the polygon.  Joining these pairs gives
+    separate rings where the cut takes a polygon apart.
+    """
+    out, chains, ends = [], [], []
+    for ring, is_hole in rings:
+        inside = ring[:-1, axis] > limit if above else ring[:-1, axis] < limit
+        if inside.all():
+            out.append((ring, is_hole))
+        if inside.all() or not inside.any():
+            continue
+        start = int(np.argmin(inside))
+        pts, inside = np.roll(ring[:-1], -start, axis=0), np.roll(inside, -start)
+        steps = np.diff(np.concatenate([inside, [False]]).astype(int))
+        for i, j in zip(np.flatnonzero(steps == 1) + 1, np.flatnonzero(steps == -1)):
+            chain = [pts[i - 1], *pts[i : j + 1], pts[(j + 1) % len(pts)]]
+            for end, near in ((0, 1), (-1, -2)):
+                p, q = chain[end], chain[near]
+                slope = (p[1 - axis] - q[1 - axis]) / (p[axis] - q[axis])
+                cut = np.empty(2)
+                cut[axis], cut[1 - axis] = limit, q[1 - axis] + slope * (limit - q[axis]) if p[axis] != limit else p[1 - axis]
+                chain[end] = cut
+                # ends at one point are told apart by where their pieces go from there
+                ends.append((cut[1 - axis], slope if above else -slope, len(ends)))
+            chains.append(np.array(chain))
+    ends.sort()
+    partner = {}
+    for (_, _, a), (_, _, b) in zip(ends[::2], ends[1::2]):
+        partner[a], partner[b] = b, a
+    left = set(range(len(chains)))
+    while left:
+        first = at = min(left) * 2
+        pieces = []
+        while True:
+            left.discard(at // 2)
+            pieces.append(chains[at // 2] if at % 2 == 0 else chains[at // 2][::-1])
+            at = partner[at ^ 1]
+            if at == first:
+                break
+        ring = np.concatenate(pieces)
+        out.append((np.vstack([ring, ring[:1]]), False))
+    return out
+
+
+def clip_part(rings, box):
+    """One polygon part (shell, then holes) cut to ``box``: a list of such parts, empty when nothing is left."""
     x0, y0, x1, y1 = box
-    pts = [tuple(p) for p in ring[:-1]]
-
-    def clip(points, inside, intersect):
-        out = []
-        if not points:
-            return out
-        prev = points[-1]
-        for cur in points:
-            if inside(cur):
-                if not inside(prev):
-                    out.append(intersect(prev, cur))
-                out.append(cur)
-            elif inside(prev):
-                out.append(intersect(prev, cur))
-            prev = cur
-        return out
-
-    def ix(xc):
-        return lambda p, q: (xc, p[1] + (q[1] - p[1]) * (xc - p[0]) / (q[0] - p[0]))
-
-    def iy(yc):
-        return lambda p, q: (p[0] + (q[0] - p[0]) * (yc - p[1]) / (q[1] - p[1]), yc)
-
-    pts = clip(pts, lambda p: p[0] >= x0, ix(x0))
-    pts = clip(pts, lambda p: p[0] <= x1, ix(x1))
-    pts = clip(pts, lambda p: p[1] >= y0, iy(y0))
-    pts = clip(pts, lambda p: p[1] <= y1, iy(y1))
-    if len(pts) < 3:
-        return np.zeros((0, 2))
-    arr = np.array(pts + [pts[0]], dtype=float)
-    return arr
+    cut = [(r, i > 0) for i, r in enumerate(rings)]
+    for axis, limit, above in ((0, x0, True), (0, x1, False), (1, y0, True), (1, y1, False)):
+        cut = _clip_side(cut, axis, limit, above)
+    parts = [[r] for r, is_hole in cut if not is_hole]
+    for hole in (r for r, is_hole in cut if is_hole):
+        around = [p for p in parts if len(parts) == 1 or _point_in_ring(*hole[0], p[0])]
+        if around:
+            around[0].append(hole)
+    return parts
 
 
 def clip_line(line: np.ndarray, box):

@@ -59,35 +59,26 @@ def live_elements(store: DataFrame) -> DataFrame:
     return store.filter(F.coalesce(F.col("op"), F.lit("")) != "delete").select(*ELEMENT_COLUMNS)
 
 
-def changed_nodes(store: DataFrame) -> DataFrame:
-    return store.filter(F.col("changed") & (F.col("type") == "node")).select(F.col("id").alias("node_id"))
-
-
 def affected_elements(store: DataFrame) -> DataFrame:
-    """``(type, id, affected)`` for live elements.
+    """``(type, id, version, affected)`` for live elements.
 
-    An element is affected when its own change won, or a node it refers to
-    (directly, or through a member way) has a winning change.  Found by two
-    semi-join hops: changed nodes to ways, then ways to relations.
+    An element is affected when a change won for itself, for a node or way it
+    refers to, or for a node of a way it refers to; deletes count too.  Found
+    by two semi-join hops: changed nodes to ways, then changed and hit ways to
+    relations.
     """
     live = store.filter(F.coalesce(F.col("op"), F.lit("")) != "delete")
-    nodes = changed_nodes(store)
-    way_refs = live.filter(F.col("type") == "way").select("id", F.explode("refs").alias("node_id"))
-    ways_hit = way_refs.join(nodes, "node_id", "left_semi").select("id").distinct()
-    rel_members = live.filter(F.col("type") == "relation").select("id", F.explode("members").alias("m"))
-    rel_nodes = rel_members.filter(F.col("m.type") == "node").select("id", F.col("m.ref").alias("node_id"))
-    rel_ways = rel_members.filter(F.col("m.type") == "way").select("id", F.col("m.ref").alias("way_id"))
-    # member ways that reference a changed node, whether or not the way is live
-    all_way_refs = store.filter(F.col("type") == "way").select(F.col("id").alias("way_id"), F.explode("refs").alias("node_id"))
-    ways_with_changed_nodes = all_way_refs.join(nodes, "node_id", "left_semi").select("way_id").distinct()
-    rels_hit = (
-        rel_ways.join(ways_with_changed_nodes, "way_id", "left_semi")
-        .select("id")
-        .unionByName(rel_nodes.join(nodes, "node_id", "left_semi").select("id"))
-        .distinct()
+    won = store.filter("changed")
+    nodes = won.filter(F.col("type") == "node").select(F.col("id").alias("ref"))
+    way_refs = live.filter(F.col("type") == "way").select("id", F.explode("refs").alias("ref"))
+    ways_hit = way_refs.join(nodes, "ref", "left_semi").select("id").distinct()
+    parts = nodes.select(F.lit("node").alias("part"), "ref").unionByName(
+        won.filter(F.col("type") == "way").select("id").unionByName(ways_hit).select(F.lit("way").alias("part"), F.col("id").alias("ref"))
     )
+    members = live.filter(F.col("type") == "relation").select("id", F.explode("members").alias("m"))
+    relations_hit = members.select("id", F.col("m.type").alias("part"), F.col("m.ref").alias("ref")).join(parts, ["part", "ref"], "left_semi").select("id").distinct()
     hits = ways_hit.select(F.lit("way").alias("type"), "id").unionByName(
-        rels_hit.select(F.lit("relation").alias("type"), "id")
+        relations_hit.select(F.lit("relation").alias("type"), "id")
     ).withColumn("_hit", F.lit(True))
     return live.select("type", "id", "version", "changed").join(hits, ["type", "id"], "left").select(
         "type", "id", "version", (F.col("changed") | F.coalesce(F.col("_hit"), F.lit(False))).alias("affected")

@@ -73,7 +73,7 @@ def _cell_union_udf(members: pd.Series, x0: pd.Series, y0: pd.Series, x1: pd.Ser
 def dissolve(members: DataFrame, keys: list[str], with_shapes: bool = False) -> DataFrame:
     """Union of member polygons per ``keys + [level, access]``.
 
-    ``members`` needs the key columns, ``level`` (decimal floor), ``access``,
+    ``members`` needs the key columns, ``osm_id``, ``level`` (decimal floor), ``access``,
     ``geometry`` and its envelope.  Returns the keys with ``member_count``,
     ``area`` (union, overlaps once) and the union's envelope; with
     ``with_shapes`` also ``parts``, the member shapes, for drawing.
@@ -82,7 +82,10 @@ def dissolve(members: DataFrame, keys: list[str], with_shapes: bool = False) ->
     each cell's members are gathered natively (bounded by the cell) and its
     union area inside the cell is measured by an Arrow-batched UDF over many
     cells at once.  Each member counts, and gives its envelope and shape, only
-    in its home cell (the one holding its top-left corner).
+    in its home cell (the one holding its top-left corner).  The outermost
+    cells reach on without end, for areas beyond the tile grid.  Members and
+    cells are put in order before they are joined, so that equal input gives
+    equal shapes and sums.
     """
     gz = DISSOLVE_GRID_ZOOM
     t = 2 * H / (2**gz)
@@ -90,7 +93,7 @@ def dissolve(members: DataFrame, keys: list[str], with_shapes: bool = False) ->
     xs, ys, rs, pr = flat_geometry(F.col("geometry"))
     r = tile_ranges(F.lit(gz), 0)
     cells = (
-        members.select(*keys, "level", "access", "xmin", "ymin", "xmax", "ymax", xs.alias("xs"), ys.alias("ys"), rs.alias("rs"), pr.alias("pr"))
+        members.select(*keys, "osm_id", "level", "access", "xmin", "ymin", "xmax", "ymax", xs.alias("xs"), ys.alias("ys"), rs.alias("rs"), pr.alias("pr"))
         .withColumn("cx", F.explode(F.sequence(r["lo_x"], r["hi_x"])))
         .withColumn("cy", F.explode(F.sequence(r["lo_y"], r["hi_y"])))
     )
@@ -99,31 +102,34 @@ def dissolve(members: DataFrame, keys: list[str], with_shapes: bool = False) ->
     cells = cells.withColumn("home", (home_x == F.col("cx")) & (home_y == F.col("cy")))
     home = F.col("home")
     gathered = cells.groupBy(*keys, "level", "access", "cx", "cy").agg(
-        F.collect_list(F.struct("xs", "ys", "rs", "pr", "home")).alias("members"),
+        F.array_sort(F.collect_list(F.struct("osm_id", "xs", "ys", "rs", "pr", "home"))).alias("members"),
         F.sum(home.cast("long")).alias("n_home"),
         F.min(F.when(home, F.col("xmin"))).alias("hxmin"),
         F.min(F.when(home, F.col("ymin"))).alias("hymin"),
         F.max(F.when(home, F.col("xmax"))).alias("hxmax"),
         F.max(F.when(home, F.col("ymax"))).alias("hymax"),
     )
+    edge = lambda cell, at, end, value: F.when(cell == at, F.lit(end)).otherwise(value)
+    inf = float("inf")
     piece = _cell_union_udf(
         F.col("members"),
-        F.col("cx") * F.lit(t) - F.lit(H),
-        F.lit(H) - (F.col("cy") + 1) * F.lit(t),
-        (F.col("cx") + 1) * F.lit(t) - F.lit(H),
-        F.lit(H) - F.col("cy") * F.lit(t),
+        edge(F.col("cx"), 0, -inf, F.col("cx") * F.lit(t) - F.lit(H)),
+        edge(F.col("cy"), n - 1, -inf, F.lit(H) - (F.col("cy") + 1) * F.lit(t)),
+        edge(F.col("cx"), n - 1, inf, (F.col("cx") + 1) * F.lit(t) - F.lit(H)),
+        edge(F.col("cy"), 0, inf, F.lit(H) - F.col("cy") * F.lit(t)),
     )
-    pieces = gathered.select(*keys, "level", "access", "n_home", "hxmin", "hymin", "hxmax", "hymax", piece.alias("p"))
+    pieces = gathered.select(*keys, "level", "access", "cx", "cy", "n_home", "hxmin", "hymin", "hxmax", "hymax", piece.alias("p"))
+    in_order = lambda value: F.transform(F.array_sort(F.collect_list(F.struct("cx", "cy", F.col(value).alias("v")))), lambda c: c["v"])
     aggs = [
         F.sum("n_home").alias("member_count"),
-        F.sum("p.area_piece").alias("area"),
+        F.aggregate(in_order("p.area_piece"), F.lit(0.0), lambda a, b: a + b).alias("area"),
         F.min("hxmin").alias("xmin"),
         F.min("hymin").alias("ymin"),
         F.max("hxmax").alias("xmax"),
         F.max("hymax").alias("ymax"),
     ]
     if with_shapes:
-        aggs.append(F.flatten(F.collect_list("p.parts")).alias("parts"))
+        aggs.append(F.flatten(in_order("p.parts")).alias("parts"))
     return pieces.groupBy(*keys, "level", "access").agg(*aggs)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storey.functions.planar import clip_line, clip_ring, dedupe_consecutive, round_half_up, signed_area, split_rings
+from storey.functions.planar import clip_line, clip_part, dedupe_consecutive, round_half_up, signed_area, split_rings
 from storey.model import BOOLEAN_FIELDS, HALF_WORLD, LAYER_ORDER, MVT_EXTENT, NUMERIC_FIELDS
 from storey.operators.shapes import flat_geometry
 
@@ -98,14 +98,9 @@ def clip_feature(kind, parts, z, x, y, buffer_px):
         return GEOM_LINE, _encode_rings(pieces, closed=False), env
     # polygon
     out_rings = []
-    for rings in parts:
+    for rings in (cut for part in parts for cut in clip_part([to_px(r) for r in part], box)):
         part_rings = []
-        for i, ring in enumerate(rings):
-            c = clip_ring(to_px(ring), box)
-            if len(c) == 0:
-                if i == 0:
-                    break
-                continue
+        for i, c in enumerate(rings):
             q = dedupe_consecutive(round_half_up(c))
             if len(q) < 4 or np.any(q[0] != q[-1]):
                 if len(q) >= 3:

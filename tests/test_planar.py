@@ -78,9 +78,9 @@ def test_union_area_split_over_cells_adds_up():
     assert whole == pytest.approx(inside.sum() * 0.01, rel=0.02)
 
 
-def test_clip_ring_and_line():
+def test_clip_square_and_line():
     sq = ring((-5, -5), (5, -5), (5, 5), (-5, 5), (-5, -5))
-    c = G.clip_ring(sq, (0, 0, 10, 10))
+    [[c]] = G.clip_part([sq], (0, 0, 10, 10))
     assert abs(G.signed_area(c)) == pytest.approx(25)
     pieces = G.clip_line(ring((-5, 1), (5, 1), (5, 20)), (0, 0, 10, 10))
     assert len(pieces) == 1 and pieces[0][0].tolist() == [0, 1] and pieces[0][-1].tolist() == [5, 10]
@@ -98,3 +98,41 @@ def test_hole_inside_a_hole_is_invalid():
     square = lambda a, b: ring((a, a), (a, b), (b, b), (b, a), (a, a))
     assert not G.is_valid_polygon([[square(0, 10), square(1, 9), square(3, 5)]])
     assert G.is_valid_polygon([[square(0, 10), square(1, 3), square(4, 5)]])
+
+
+def test_clip_takes_a_concave_shape_apart():
+    # a comb with two teeth inside the box, its back outside
+    comb = ring((-9, 1), (4, 1), (4, 2), (-5, 2), (-5, 6), (3, 6), (3, 8), (-9, 8), (-9, 1))
+    parts = G.clip_part([comb], (0, 0, 10, 10))
+    assert sorted(abs(G.signed_area(p[0])) for p in parts) == pytest.approx([4, 6])
+    assert sorted((p[0][:, 1].min(), p[0][:, 1].max()) for p in parts) == [(1, 2), (6, 8)]
+
+
+def test_clip_keeps_holes_and_opens_those_on_the_edge():
+    square = lambda x, y, d: ring((x, y), (x, y + d), (x + d, y + d), (x + d, y), (x, y))
+    parts = G.clip_part([square(-5, -5, 20), square(2, 2, 1), square(-1, 5, 2)], (0, 0, 10, 10))
+    assert len(parts) == 1 and len(parts[0]) == 2
+    assert abs(G.signed_area(parts[0][0])) == pytest.approx(98) and abs(G.signed_area(parts[0][1])) == pytest.approx(1)
+
+
+def test_clip_area_equals_union_area_in_the_box():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        n = rng.integers(3, 14)
+        turn, far = np.sort(rng.uniform(0, 2 * np.pi, n)), rng.integers(1, 9, n)
+        star = np.round(np.column_stack([5 + far * np.cos(turn), 5 + far * np.sin(turn)]), int(rng.integers(0, 3)))
+        star = np.vstack([star, star[:1]])
+        if not G.is_valid_polygon([[star]]):
+            continue
+        box = (2, 3, 8, 9)
+        parts = G.clip_part([star], box)
+        assert sum(abs(G.signed_area(p[0])) for p in parts) == pytest.approx(G.union_area([[[star]]], box), abs=1e-9)
+
+
+def test_self_crossing_member_takes_nothing_away():
+    square = [[ring((0, 0), (0, 4), (4, 4), (4, 0), (0, 0))]]
+    bow_tie = [[ring((1, 1), (3, 3), (3, 1), (1, 3), (1, 1))]]
+    assert G.union_area([square, bow_tie]) == pytest.approx(16)
+    assert G.union_area([bow_tie]) == pytest.approx(2)
+    inf = float("inf")
+    assert G.union_area([square], (-inf, 1, 2, inf)) == pytest.approx(6)
