@@ -10,10 +10,8 @@ files, and the result does not depend on how the writer cut its blocks.
 Files are opened through ``pyarrow.fs``, so local paths and any filesystem
 pyarrow supports (object stores, HDFS with its client library) work alike.
 
-Two optional extension fields keep values the standard format cannot hold:
-field 100 of ``Info``/``DenseInfo`` carries the microseconds below the
-millisecond timestamp, and a user id of ``-1`` marks an anonymous edit
-(NULL ``uid`` and ``user``).  Readers that do not know them ignore them.
+Nodes may be dense or plain.  Edit metadata that a file lacks reads as NULL,
+and so do the uid and user of anonymous edits, which files mark with uid 0.
 """
 
 from __future__ import annotations
@@ -28,7 +26,6 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from storey.model import ELEMENT_SCHEMA
 
 EPOCH = _dt.datetime(1970, 1, 1)
-ANONYMOUS_UID = -1
 
 
 # ---------------------------------------------------------------------------
@@ -140,26 +137,14 @@ def _inflate(blob: bytes) -> bytes:
     return raw
 
 
-def _info(buf: bytes, date_gran: int):
-    version, ts, changeset, uid, user_sid, micros = None, 0, None, None, 0, 0
-    for f, _, v in fields(buf):
-        if f == 1:
-            version = v
-        elif f == 2:
-            ts = _signed64(v)
-        elif f == 3:
-            changeset = _signed64(v)
-        elif f == 4:
-            uid = _signed64(v) if v >= (1 << 63) else (v - (1 << 32) if v >= (1 << 31) else v)
-        elif f == 5:
-            user_sid = v
-        elif f == 100:
-            micros = v
-    return version, ts * date_gran, micros, changeset, uid, user_sid
-
-
-def _timestamp(ms: int, micros: int):
-    return EPOCH + _dt.timedelta(milliseconds=ms, microseconds=micros)
+def _info(buf: bytes):
+    """``version, timestamp, changeset, uid, user string``; None where the file has no such field."""
+    found = {f: v for f, _, v in fields(buf)}
+    uid = found.get(4)
+    if uid is not None and uid >= 1 << 31:
+        uid -= 1 << (64 if uid >= 1 << 63 else 32)
+    ts, changeset = (None if found.get(f) is None else _signed64(found[f]) for f in (2, 3))
+    return found.get(1), ts, changeset, uid, found.get(5)
 
 
 def decode_block(data: bytes):
@@ -181,92 +166,55 @@ def decode_block(data: bytes):
         elif f == 18:
             date_gran = v
 
-    def user_of(uid, sid):
-        return (None, None) if uid == ANONYMOUS_UID else (uid, strings[sid])
+    def edit(version, ts, changeset, uid, sid):
+        """``version, ts, changeset, uid, user`` of an element; anonymous edits have no uid and user."""
+        ts = None if ts is None else EPOCH + _dt.timedelta(milliseconds=ts * date_gran)
+        named = uid is not None and uid > 0
+        return version, ts, changeset, uid if named else None, strings[sid] if named and sid is not None else None
 
+    degrees = lambda lon, lat: ((lon_off + gran * lon) / 1e9, (lat_off + gran * lat) / 1e9)
     for g in groups:
         for f, _, v in fields(g):
             if f == 2:
-                yield from _dense(v, strings, gran, lat_off, lon_off, date_gran, user_of)
-            elif f == 3:
-                yield _way_or_relation(v, "way", strings, date_gran, user_of)
-            elif f == 4:
-                yield _way_or_relation(v, "relation", strings, date_gran, user_of)
-            elif f == 1:
-                raise ValueError("non-dense nodes are not supported")
+                yield from _dense(v, strings, degrees, edit)
+            elif f in _KINDS:
+                yield _single(v, _KINDS[f], strings, degrees, edit)
 
 
-def _dense(buf, strings, gran, lat_off, lon_off, date_gran, user_of):
-    ids, lats, lons, kv = [], [], [], []
-    versions, tss, css, uids, sids, micros = [], [], [], [], [], []
-    for f, _, v in fields(buf):
-        if f == 1:
-            ids = _delta(_packed_sint(v))
-        elif f == 8:
-            lats = _delta(_packed_sint(v))
-        elif f == 9:
-            lons = _delta(_packed_sint(v))
-        elif f == 10:
-            kv = packed(v)
-        elif f == 5:
-            for ff, _, vv in fields(v):
-                if ff == 1:
-                    versions = packed(vv)
-                elif ff == 2:
-                    tss = _delta(_packed_sint(vv))
-                elif ff == 3:
-                    css = _delta(_packed_sint(vv))
-                elif ff == 4:
-                    uids = _delta(_packed_sint(vv))
-                elif ff == 5:
-                    sids = _delta(_packed_sint(vv))
-                elif ff == 100:
-                    micros = packed(vv)
+_KINDS = {1: "node", 3: "way", 4: "relation"}
+_MEMBER_TYPES = ["node", "way", "relation"]
+
+
+def _dense(buf, strings, degrees, edit):
+    found = {f: v for f, _, v in fields(buf)}
+    ids, lats, lons = (_delta(_packed_sint(found.get(f, b""))) for f in (1, 8, 9))
+    kv = packed(found.get(10, b""))
+    info = {f: v for f, _, v in fields(found.get(5, b""))}
+    # versions are plain numbers, the other columns differences; a file may lack any of them
+    columns = [(packed(info[f]) if f == 1 else _delta(_packed_sint(info[f]))) if info.get(f) else [None] * len(ids) for f in range(1, 6)]
     k = 0
-    for i, nid in enumerate(ids):
+    for nid, lon, lat, *meta in zip(ids, lons, lats, *columns):
         tags = {}
         while k < len(kv) and kv[k] != 0:
             tags[strings[kv[k]]] = strings[kv[k + 1]]
             k += 2
         k += 1
-        uid, user = user_of(uids[i], sids[i])
-        lat = (lat_off + gran * lats[i]) / 1e9
-        lon = (lon_off + gran * lons[i]) / 1e9
-        ts = _timestamp(tss[i] * date_gran, micros[i] if micros else 0)
-        yield (nid, "node", versions[i], ts, css[i], uid, user, lon, lat, tags, None, None)
-
-
-_MEMBER_TYPES = ["node", "way", "relation"]
+        yield (nid, "node", *edit(*meta), *degrees(lon, lat), tags, None, None)
 
 
-def _way_or_relation(buf, kind, strings, date_gran, user_of):
-    eid, keys, vals, info = 0, [], [], None
-    refs, roles, memids, types = [], [], [], []
-    for f, _, v in fields(buf):
-        if f == 1:
-            eid = _signed64(v)
-        elif f == 2:
-            keys = packed(v)
-        elif f == 3:
-            vals = packed(v)
-        elif f == 4:
-            info = _info(v, date_gran)
-        elif f == 8 and kind == "way":
-            refs = _delta(_packed_sint(v))
-        elif f == 8 and kind == "relation":
-            roles = packed(v)
-        elif f == 9:
-            memids = _delta(_packed_sint(v))
-        elif f == 10:
-            types = packed(v)
-    version, ms, micros, changeset, uid, sid = info
-    uid, user = user_of(uid, sid)
-    tags = {strings[a]: strings[b] for a, b in zip(keys, vals)}
-    ts = _timestamp(ms, micros)
+def _single(buf, kind, strings, degrees, edit):
+    """A plain node, a way or a relation."""
+    found = {f: v for f, _, v in fields(buf)}
+    tags = {strings[a]: strings[b] for a, b in zip(packed(found.get(2, b"")), packed(found.get(3, b"")))}
+    meta = edit(*_info(found.get(4, b"")))
+    if kind == "node":
+        return (_zigzag(found[1]), kind, *meta, *degrees(_zigzag(found[9]), _zigzag(found[8])), tags, None, None)
+    eid = _signed64(found[1])
     if kind == "way":
-        return (eid, "way", version, ts, changeset, uid, user, None, None, tags, refs, None)
-    members = [(_MEMBER_TYPES[t], m, strings[r]) for t, m, r in zip(types, memids, roles)]
-    return (eid, "relation", version, ts, changeset, uid, user, None, None, tags, None, members)
+        return (eid, kind, *meta, None, None, tags, _delta(_packed_sint(found.get(8, b""))), None)
+    ids, types = _delta(_packed_sint(found.get(9, b""))), packed(found.get(10, b""))
+    members = [(_MEMBER_TYPES[t], m, strings[r]) for t, m, r in zip(types, ids, packed(found.get(8, b"")))]
+    return (eid, kind, *meta, None, None, tags, None, members)
 
 
 # ---------------------------------------------------------------------------
