@@ -27,17 +27,19 @@ def reject_report(latest: DataFrame, features: DataFrame) -> DataFrame:
     rej_ways = rejected.filter(F.col("type") == "way").select("id", "refs")
     complete_ways = way_shapes(rej_ways, nodes_xy).select(F.col("id").alias("cw"))
 
-    # relations: every member way present and complete
-    rel_members = rejected.filter(F.col("type") == "relation").select(
-        F.col("id").alias("rel_id"), F.explode("members").alias("m")
-    ).filter(F.col("m.type") == "way").select("rel_id", F.col("m.ref").alias("way_id"))
+    # relations: every member node present, every member way present and complete
+    all_members = rejected.filter(F.col("type") == "relation").select(F.col("id").alias("rel_id"), F.explode("members").alias("m"))
+    rel_members = all_members.filter(F.col("m.type") == "way").select("rel_id", F.col("m.ref").alias("way_id"))
+    node_members = all_members.filter(F.col("m.type") == "node").select("rel_id", F.col("m.ref").alias("id"))
+    present_nodes = latest.filter(F.col("type") == "node").select("id", F.lit(True).alias("ok"))
     all_ways = latest.filter(F.col("type") == "way").select(F.col("id").alias("way_id"), "refs")
     member_ways = all_ways.join(rel_members.select("way_id").distinct(), "way_id", "left_semi")
     complete_members = way_shapes(member_ways.withColumnRenamed("way_id", "id"), nodes_xy).select(
         F.col("id").alias("way_id")
     ).withColumn("ok", F.lit(True))
     rel_status = (
-        rel_members.join(complete_members, "way_id", "left")
+        rel_members.join(complete_members, "way_id", "left").select("rel_id", "ok")
+        .unionByName(node_members.join(present_nodes, "id", "left").select("rel_id", "ok"))
         .groupBy("rel_id")
         .agg(F.min(F.coalesce(F.col("ok"), F.lit(False))).alias("members_ok"))
     )
@@ -53,7 +55,7 @@ def reject_report(latest: DataFrame, features: DataFrame) -> DataFrame:
     only_polygon = F.col("_m_il").isNull() & F.col("_m_tl").isNull()
     is_mp = F.col("tags")["type"] == "multipolygon"
     missing = ((t == "way") & F.col("cw").isNull()) | (
-        (t == "relation") & is_mp & ~F.coalesce(F.col("members_ok"), F.lit(True))
+        (t == "relation") & ~F.coalesce(F.col("members_ok"), F.lit(True))
     )
     reason = (
         F.when(lvl.isNull(), F.lit("no_level"))

@@ -43,6 +43,14 @@ def import_tables(data: IndoorData) -> dict[str, DataFrame]:
     }
 
 
+def stored_pois(data: IndoorData, root: str) -> DataFrame:
+    """Writes the POI and stop tables below ``root`` and returns the stored POIs with their ``source``."""
+    tables = import_tables(data)
+    written = write_tables({name: tables[name] for name in ("poi_point", "poi_polygon", "poi_stop_centroid", "poi_stop_rank")}, root)
+    points, polygons = (written[f"poi_{kind}"].withColumn("source", F.lit(kind)) for kind in ("point", "polygon"))
+    return points.unionByName(polygons)
+
+
 def table_summary(spark: SparkSession, written: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count, distinct_ids)`` of written tables, read back."""
     rows = []

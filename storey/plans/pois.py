@@ -11,6 +11,7 @@ from storey.functions import taxonomy as X
 from storey.model import LANGUAGE_FIELDS
 from storey.operators import poi as PO
 from storey.plans.base import IndoorData
+from storey.plans.imports import stored_pois
 from storey.session import job_folder, read_elements, read_table
 
 
@@ -48,8 +49,11 @@ def _raw_pois(data: IndoorData) -> DataFrame:
 
 
 def clean_pois(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fully cleaned POIs: points from valid polygons, stations, names, name tags, main stops."""
-    return PO.clean_report(_data(spark, data_dir).pois)
+    """Fully cleaned POIs: points from valid polygons, stations, names, name tags, main stops.
+
+    Stores the two POI tables and the stop tables in a new job folder.
+    """
+    return PO.clean_report(stored_pois(_data(spark, data_dir), job_folder(spark, "pois")))
 
 
 def reclassify_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from storey.operators.elements import assemble_multipolygons as _assemble_multip
 from storey.operators.elements import assemble_ways as _assemble_ways
 from storey.operators.elements import latest_elements
 from storey.plans.base import IndoorData
-from storey.session import read_elements
+from storey.session import job_folder, read_elements
+from storey.sources.feature_store import write_table
 
 
 # DuckDB statements that state the results of some jobs over the same input tables.
@@ -159,8 +160,11 @@ def flag_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elements with an accepted tag pair that enter no feature table, with the first reason."""
+    """Elements with an accepted tag pair that enter no feature table, with the first reason.
+
+    Stored as the table ``quarantine`` in a new job folder.
+    """
     from storey.operators.validation import reject_report as _reject
 
     data = _data(spark, data_dir)
-    return _reject(data.latest, data.features)
+    return spark.read.parquet(write_table(_reject(data.latest, data.features), job_folder(spark, "rejects"), "quarantine"))
