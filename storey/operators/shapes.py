@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storey.functions.planar import centroid, hull_vertex_count, interior_point, is_valid_polygon, split_rings
+from storey.functions.planar import centroid, hull_vertex_count, interior_point, is_valid_polygon, split_rings, union_area
 
 
 def flat_geometry(geom: Column) -> list[Column]:
@@ -82,3 +82,24 @@ def interior_point_col(geom: Column) -> Column:
 def polygon_point_col(geom: Column) -> Column:
     """``struct<rule, px, py>``: centroid, interior point, or unchanged for invalid polygons."""
     return _polygon_point_udf(*flat_geometry(geom))
+
+
+@F.pandas_udf(T.BooleanType())
+def _other_ground_udf(
+    xs: pd.Series, ys: pd.Series, rs: pd.Series, pr: pd.Series, xs2: pd.Series, ys2: pd.Series, rs2: pd.Series, pr2: pd.Series
+) -> pd.Series:
+    out = []
+    for a, b in zip(zip(xs, ys, rs, pr), zip(xs2, ys2, rs2, pr2)):
+        a, b = _parts_of(*a), _parts_of(*b)
+        if a is None or b is None:
+            out.append((a is None) != (b is None))
+            continue
+        both = union_area([a, b])
+        # square metres that rounding may add; moving a corner by the finest step of a coordinate changes more
+        out.append(2 * both - union_area([a]) - union_area([b]) > 1e-3 + 1e-9 * both)
+    return pd.Series(out)
+
+
+def other_ground(a: Column, b: Column) -> Column:
+    """True when two polygon geometries cover different ground, however their rings are written."""
+    return _other_ground_udf(*flat_geometry(a), *flat_geometry(b))

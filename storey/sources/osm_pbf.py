@@ -20,10 +20,12 @@ import datetime as _dt
 import struct
 import zlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from storey.model import ELEMENT_SCHEMA
+from storey.session import ship_package
 
 EPOCH = _dt.datetime(1970, 1, 1)
 
@@ -308,3 +310,36 @@ def read_osm_pbf(spark: SparkSession, path: str, block_bytes: int = 8 * 1024 * 1
     """Elements of the binary extract files under ``path``, with the declared element schema."""
     spark.dataSource.register(OsmPbfDataSource)
     return spark.read.format("osmpbf").option("blockBytes", str(block_bytes)).load(path)
+
+
+def read_osm_pbf_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """``file, offset, size, type, element_count`` of every block in the binary extract files under ``path``.
+
+    ``offset`` and ``size`` cover the whole block, with its length prefix and
+    header.  One task lists the blocks of a file from their headers alone; the
+    blocks are then spread over all tasks to count their elements, so one
+    large file is counted in parallel.
+    """
+    ship_package(spark)
+
+    def list_blocks(batches):
+        for batch in batches:
+            for file in batch["file"]:
+                filesystem, inner = _open(file)
+                with filesystem.open_input_file(inner) as handle:
+                    index = pd.DataFrame(block_index(handle), columns=["body", "length", "type"])
+                end = index["body"] + index["length"]
+                offset = end.shift(fill_value=0)
+                yield index.assign(file=file, offset=offset, size=end - offset)
+
+    def count_elements(batches):
+        for batch in batches:
+            counts = []
+            for file, body, length, kind in zip(batch["file"], batch["body"], batch["length"], batch["type"]):
+                data = kind == "OSMData"
+                counts.append(sum(1 for _ in _Reader(file, 0).read(_Blocks(file, [(body, length)]))) if data else 0)
+            yield batch[["file", "offset", "size", "type"]].assign(element_count=counts)
+
+    files = spark.createDataFrame([(f,) for f in _list_files(path)], "file string").repartition("file")
+    blocks = files.mapInPandas(list_blocks, "file string, offset long, size long, type string, body long, length long")
+    return blocks.repartition("file", "offset").mapInPandas(count_elements, "file string, offset long, size long, type string, element_count long")
