@@ -39,8 +39,8 @@ def split_rings(xs, ys, ring_sizes, part_rings):
 def signed_area(ring: np.ndarray) -> float:
     if len(ring) < 3:
         return 0.0
-    x = ring[:, 0]
-    y = ring[:, 1]
+    # measured from the first vertex: far from the origin, products of full coordinates lose the decimals
+    x, y = (ring - ring[0]).T
     return float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1])) / 2.0
 
 

@@ -65,11 +65,15 @@ def with_envelope(df, geom_col: str = "geometry"):
 
 
 def ring_area_sql(ring: str) -> str:
-    """Signed shoelace area of a ring (array of x/y structs) as SQL text."""
+    """Signed shoelace area of a ring (array of x/y structs) as SQL text.
+
+    Measured from the first vertex: far from the origin, products of full coordinates lose the decimals.
+    """
+    x, y = (lambda i: f"({ring}[{i}].x - {ring}[0].x)"), (lambda i: f"({ring}[{i}].y - {ring}[0].y)")
     return (
         f"aggregate(sequence(0, greatest(size({ring}) - 2, 0)), cast(0.0 AS double), "
         f"(acc, i) -> acc + CASE WHEN size({ring}) < 2 THEN 0.0 ELSE "
-        f"{ring}[i].x * {ring}[i + 1].y - {ring}[i + 1].x * {ring}[i].y END) / 2.0"
+        f"{x('i')} * {y('i + 1')} - {x('i + 1')} * {y('i')} END) / 2.0"
     )
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from storey.functions import planar as G
+from storey.functions.projection import polygon_area
 
 
 def ring(*pts):
@@ -136,3 +137,11 @@ def test_self_crossing_member_takes_nothing_away():
     assert G.union_area([bow_tie]) == pytest.approx(2)
     inf = float("inf")
     assert G.union_area([square], (-inf, 1, 2, inf)) == pytest.approx(6)
+
+
+def test_area_far_from_the_origin(spark):
+    corners = [(0.0, 0.0), (0.5, 0.0), (0.5, 0.25), (0.0, 0.25), (0.0, 0.0)]
+    ring = [(x + 13000000.0, y + 6000000.0) for x, y in corners]
+    assert G.signed_area(np.array(ring)) == 0.125
+    shape = spark.createDataFrame([(("polygon", [[ring]]),)], "geometry struct<kind:string,parts:array<array<array<struct<x:double,y:double>>>>>")
+    assert shape.select(polygon_area("geometry")).first()[0] == 0.125
