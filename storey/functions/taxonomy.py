@@ -25,22 +25,26 @@ def poi_class(subclass: Column, mapping_key: Column) -> Column:
     ``entrance``; keys ``emergency``, ``craft`` and ``aeroway`` give the key;
     otherwise the subclass itself.
     """
-    expr = F.when((mapping_key == "amenity") & (subclass == "university"), F.lit("college"))
+    # "station" is in no class list, so the rules on stations can stand before the lists
+    first = F.when((mapping_key == "amenity") & (subclass == "university"), F.lit("college"))
+    for cls, key in STATION_CLASS_KEYS.items():
+        first = first.when((subclass == "station") & (mapping_key == key), F.lit(cls))
+    by_subclass: dict[str, str] = {}
     for cls, subs in CLASS_SUBCLASSES:
-        cond = subclass.isin(subs) if subs else F.lit(False)
-        if cls in STATION_CLASS_KEYS:
-            cond = ((subclass == "station") & (mapping_key == STATION_CLASS_KEYS[cls])) | cond
-        expr = expr.when(cond, F.lit(cls))
-    expr = expr.when(mapping_key.isin("door", "entrance"), F.lit("entrance"))
-    expr = expr.when(mapping_key.isin("emergency", "craft", "aeroway"), mapping_key)
-    return expr.otherwise(subclass)
+        for sub in subs or ():
+            by_subclass.setdefault(sub, cls)
+    last = F.when(mapping_key.isin("door", "entrance"), F.lit("entrance"))
+    last = last.when(mapping_key.isin("emergency", "craft", "aeroway"), mapping_key).otherwise(subclass)
+    return F.coalesce(first, _literal_map(by_subclass)[subclass], last)
+
+
+def _literal_map(values: dict) -> Column:
+    """A constant map; looking a value up adds far less generated code than one branch per key."""
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
 
 
 def class_priority(cls: Column) -> Column:
-    expr = None
-    for name, prio in CLASS_PRIORITY.items():
-        expr = F.when(cls == name, F.lit(prio)) if expr is None else expr.when(cls == name, F.lit(prio))
-    return expr.otherwise(F.lit(DEFAULT_PRIORITY))
+    return F.coalesce(_literal_map(CLASS_PRIORITY)[cls], F.lit(DEFAULT_PRIORITY))
 
 
 def poi_priority(raw_name: Column, cls: Column) -> Column:
