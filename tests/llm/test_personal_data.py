@@ -1,7 +1,7 @@
 import random
 import re
 
-from storey.llm.personal_data import KINDS, luhn, pattern_spans, personal_data, train
+from storey.llm.personal_data import KINDS, find, luhn, pattern_spans, personal_data, train
 
 PLAIN = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -30,11 +30,20 @@ def test_patterns_on_made_up_strings():
 
 
 def test_repeated_numbers_share_a_label(spark, odd_texts):
-    # Made-up numbers; the phone number returns without its country code, the last text has nothing to tie to.
+    # Made-up numbers; the phone number returns without its country code, in the second text it stands alone.
     texts = ["call +44 20 7946 0958 now", "card 4111 1111 1111 1111 or mail a@b.example", "order 1234567 of 2024", "at 10.20.30.40 there"] * 20
     weights = train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     rows = [(0, "Call +44 20 7946 0958. Or 020 7946 0958, ref 55512345678."), (1, "Or 020 7946 0958."), *enumerate(odd_texts, 2)]
     got = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string"), weights).collect()}
-    assert got[0].spans == "phone:5:21,phone:26:39" and got[0].n_phone == 1 and got[1].spans == ""
+    assert got[0].spans == "phone:5:21,phone:26:39" and got[0].n_phone == 1 and got[1].spans == "phone:3:16" and got[1].n_phone == 0
     assert len(got) == len(rows) and all(got[i].spans == "" for i in range(2, len(rows)))
     assert len(KINDS) == 4 and train(spark.createDataFrame([], "doc_id long, text string"))["skip"] > 0
+
+
+def test_numbers_without_a_pattern(spark):
+    # Made-up numbers: order numbers, dates and cards that fail their checksum stay unlabelled, also when repeated.
+    texts = ["call +1 (555) 123-4567 now", "card 4111 1111 1111 1111", "card 4111 1111 1111 1112", "order 55512345678 of 2024"] * 20
+    weights = train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = lambda text: [(text[a:b], KINDS[kind]) for a, kind, b in find(text, weights)[1]]
+    assert spans("a@b.example or (555) 765-4321, again (555) 765-4321") == [("a@b.example", "email"), *[("555) 765-4321", "phone")] * 2]
+    assert spans("55512345679 and 55512345679, 4111 1111 1111 1112, 2024-01-15 10:30, 1914-1918") == []
