@@ -199,7 +199,7 @@ def _training_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     chain, ties = np.zeros((k, k), np.int64), [0, 0]
     for batch in batches:
         for text in batch.column("text").to_pylist():
-            found = _mentions(text, *pattern_spans(text))[:1000]
+            found = _mentions(text, *pattern_spans(text))
             last: dict[str, int] = {}
             for i, (a, b, label) in enumerate(found):
                 shapes[_features(text, a, b).astype(np.uint8).tobytes(), label] += 1

@@ -47,3 +47,10 @@ def test_numbers_without_a_pattern(spark):
     spans = lambda text: [(text[a:b], KINDS[kind]) for a, kind, b in find(text, weights)[1]]
     assert spans("a@b.example or (555) 765-4321, again (555) 765-4321") == [("a@b.example", "email"), *[("555) 765-4321", "phone")] * 2]
     assert spans("55512345679 and 55512345679, 4111 1111 1111 1112, 2024-01-15 10:30, 1914-1918") == []
+
+
+def test_training_counts_whole_texts(spark):
+    # Made-up numbers: the phone numbers follow more than a thousand order numbers.
+    text = "order 1234567, " * 1200 + "call +44 20 7946 0958, " * 1200
+    weights = train(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert find("Or 020 7946 0958.", weights)[1] == [(3, 3, 16)]
