@@ -58,12 +58,13 @@ def centroid(parts):
     a_sum = 0.0
     cx = 0.0
     cy = 0.0
+    # measured from the first vertex, as in signed_area
+    origin = next((ring[0] for rings in parts for ring in rings if len(ring)), np.zeros(2))
     for rings in parts:
         for i, ring in enumerate(rings):
             if len(ring) < 3:
                 continue
-            x0, y0 = ring[:-1, 0], ring[:-1, 1]
-            x1, y1 = ring[1:, 0], ring[1:, 1]
+            (x0, y0), (x1, y1) = (ring[:-1] - origin).T, (ring[1:] - origin).T
             cross = x0 * y1 - x1 * y0
             a = cross.sum() / 2.0
             sign = 1.0 if i == 0 else -1.0
@@ -74,7 +75,7 @@ def centroid(parts):
             cy += s * ((y0 + y1) * cross).sum() / 6.0
     if a_sum == 0:
         return None
-    return cx / a_sum, cy / a_sum
+    return float(origin[0] + cx / a_sum), float(origin[1] + cy / a_sum)
 
 
 def interior_point(parts):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storey.functions import projection as P
-from storey.functions.planar import polygon_area, signed_area, _point_in_ring
+from storey.functions.planar import interior_point, polygon_area, signed_area, _point_in_ring
 from storey.model import GEOMETRY
 
 
@@ -158,7 +158,8 @@ def stitch_members(members):
     parts = [[o] for o in outers]
     areas = [abs(signed_area(o)) for o in outers]
     for hole in inners:
-        hx, hy = hole[0]
+        # a point inside the hole: its vertices may lie on the shell
+        hx, hy = interior_point([[hole]]) or hole[0]
         candidates = [i for i, o in enumerate(outers) if _point_in_ring(hx, hy, o)]
         if not candidates:
             return None

@@ -5,6 +5,7 @@ import pytest
 
 from storey.functions import planar as G
 from storey.functions.projection import polygon_area
+from storey.operators.elements import stitch_members
 
 
 def ring(*pts):
@@ -145,3 +146,25 @@ def test_area_far_from_the_origin(spark):
     assert G.signed_area(np.array(ring)) == 0.125
     shape = spark.createDataFrame([(("polygon", [[ring]]),)], "geometry struct<kind:string,parts:array<array<array<struct<x:double,y:double>>>>>")
     assert shape.select(polygon_area("geometry")).first()[0] == 0.125
+
+
+def test_centroid_far_from_the_origin():
+    rng = np.random.default_rng(4)
+    for x, y in ((1.9e7, 1.9e7), (-1.2e7, 6.1e6), (1.3e6, 6.2e6)):
+        square = np.array([[0, 0], [12.5, 0], [12.5, 8.25], [0, 8.25], [0, 0]])
+        assert np.allclose(G.centroid([[square + (x, y)]]), (x + 6.25, y + 4.125), rtol=0, atol=1e-3)
+        ring = rng.random((3, 2)) * 10
+        assert np.allclose(G.centroid([[np.vstack([ring, ring[:1]]) + (x, y)]]), ring.mean(axis=0) + (x, y), rtol=0, atol=1e-3)
+
+
+def test_hole_that_touches_its_shell_nests():
+    def way(pos, role, ring):
+        xs, ys = zip(*ring)
+        return {"pos": pos, "role": role, "first_ref": pos, "last_ref": pos, "xs": xs, "ys": ys}
+
+    shell = way(0, "outer", [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)])
+    for first in ((10, 5), (5, 10), (0, 5), (5, 0)):
+        hole = way(1, "inner", [first, (6, 6), (4, 5), first])
+        area, shape = stitch_members([shell, hole])
+        assert len(shape["parts"]) == 1 and len(shape["parts"][0]) == 2 and area < 100
+    assert stitch_members([shell, way(1, "inner", [(10, 5), (12, 6), (12, 5), (10, 5)])]) is None
