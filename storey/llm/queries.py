@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storey.llm import benchmarks, exact_copies, languages, near_duplicates, personal_data, pieces, repeats, token_files, web_pages
+from storey.llm import benchmarks, exact_copies, languages, near_duplicates, personal_data, pieces, repeats, resampling, token_files, toxicity, web_pages
 from storey.session import ensure_checkpoint_dir, read_table, scratch_path
 
 
@@ -74,3 +74,16 @@ def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeats_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that earlier documents hold."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, by models that have seen no label of the held-out fifth."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = toxicity.toxicity(docs, labels.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_like_the_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a tenth of the documents, those most like the benchmark's items more often."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
