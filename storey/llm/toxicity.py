@@ -182,7 +182,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = labels.where("toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     checked = F.pmod(F.xxhash64("doc_id"), F.lit(CHECKED)) == 0
-    model = train(rows.join(known.where(~checked), "doc_id").select("text", "toxic"))
+    # dealt by id whatever the number of labels, so that a run on a small table foretells a large one
+    model = train(rows.join(known.where(~checked).hint("merge"), "doc_id").select("text", "toxic"))
     found = materialize(rows.mapInArrow(_ratio(docs.sparkSession.sparkContext.broadcast(model)), "doc_id long, ratio double"), "toxicity")
     steps = F.round(F.greatest(F.lit(-2.0), F.least(F.lit(2.0), "ratio")), 3)  # at most 4,001 values
     seen = found.where(checked).join(known, "doc_id").groupBy(steps.alias("ratio")).agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")).orderBy("ratio").toPandas()
