@@ -5,7 +5,8 @@ sample of positions is sorted first, chosen so that equal strings are sampled
 at equal places: each string of ``length`` bytes is filed under its smallest
 hashed gram.  Neighbouring strings under one gram form a run.  Sorting the runs
 tells apart those that are repeated whole, those that occur once, and the few
-at the ends of a match, which are then compared string by string.
+at the ends of a match.  The bytes of these are then sent once per run, and
+compared string by string where all runs of their gram meet.
 
 Rows travel as packed arrays, one row per task and bucket, so that Spark deals
 and sorts buckets while the bytes stay in numpy.
@@ -31,8 +32,15 @@ PIECE = 8_000_000
 
 #: One run or string: hash, content hash with its number of strings, first byte, document.
 _RECORD = [("key", np.uint64), ("content", np.uint32), ("size", np.uint8), ("at", np.uint32), ("doc", np.int64)]
-#: Removed or disputed strings: first one, how many, document.
+#: Removed strings: first one, how many, document.
 _SPAN = [("at", np.uint32), ("size", np.uint32), ("doc", np.int64)]
+#: Disputed runs: as above, and their gram.
+_RUN = [*_SPAN, ("gram", np.uint64)]
+#: One string of a crowded gram: hash, part of the gram's hash, first byte, document.
+_STRING = [("key", np.uint64), ("gram", np.uint32), ("at", np.uint32), ("doc", np.int64)]
+#: A gram with more disputed runs is crowded: its strings are dealt one by one, since equal ones meet that way too.
+CROWD = 10_000
+_CROWDED = np.uint64(1 << 63)
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -150,7 +158,7 @@ def _settled(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, buckets: i
     yield from _parcel(_home(doc, buckets), 1, [start.astype(np.uint32), (end - start).astype(np.uint32), doc])
 
 
-def _compare_runs(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compare_runs(buckets: int, crowd: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Settles runs that an earlier document repeats whole; asks for the strings of those that it may repeat in part."""
 
     def run(batches):
@@ -165,8 +173,10 @@ def _compare_runs(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             same[1:] = gram[1:] == gram[:-1]
             heads = np.flatnonzero(~same)
             mixed = np.repeat(np.add.reduceat(new.astype(np.int64), heads) > 1, np.diff(np.append(heads, len(gram)))) if len(heads) else same
-            ask = mixed & ~known
-            yield from _parcel(_home(doc[ask], buckets), 2, [start[ask], strings[ask].astype(np.uint32), doc[ask]])
+            ask = np.flatnonzero(mixed & ~known)
+            _, at, runs = np.unique(gram[ask], return_inverse=True, return_counts=True)
+            asked = np.where(runs[at] > crowd, gram[ask] | _CROWDED, gram[ask])
+            yield from _parcel(_home(doc[ask], buckets), 2, [start[ask], strings[ask].astype(np.uint32), doc[ask], asked])
 
     return run
 
@@ -204,36 +214,86 @@ def _spans(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start.astype(np.int64), strings.astype(np.int64), doc
 
 
+def _expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` for each start, as many as its size."""
+    return np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
+
+
 def _strings(length: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Hash of every string of the disputed runs, by its value."""
+    """The bytes of each disputed run, by its gram; for crowded grams the hash of every string, by its value."""
 
     def run(texts, asked):
-        start, strings, doc = _spans(asked)
+        start, strings, doc, gram = (x.view(np.int64) if x.dtype == np.uint64 else x.astype(np.int64) for x in _unpack(asked.column("data").to_pylist(), _RUN))
         out = []
         if len(doc) and texts.num_rows:
             ids, offsets, data = _open(texts)
             order = np.argsort(ids, kind="stable")
             base = offsets[order[np.searchsorted(ids[order], doc)]]
-            at = np.repeat(base + start - np.concatenate([[0], np.cumsum(strings)[:-1]]), strings) + np.arange(strings.sum())
-            which = np.repeat(np.arange(len(doc)), strings)
-            for first in range(0, len(data), PIECE):
-                own = (at >= first) & (at < first + PIECE) & (at + length <= len(data))
+            few, crowded = gram >= 0, np.flatnonzero(gram < 0)
+            bucket = (gram.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+            for one in np.unique(bucket[few]).tolist():
+                own = np.flatnonzero(few & (bucket == one))
+                windows = data[_expand(base[own] + start[own], strings[own] + length - 1)]
+                head = _pack([start[own].astype(np.uint32), strings[own].astype(np.uint32), doc[own], gram[own]])
+                blob = np.array([len(own), len(head) + len(windows)]).tobytes() + pa.compress(head + windows.tobytes(), "zstd", asbytes=True)
+                out.append(pa.RecordBatch.from_arrays([pa.array([one], pa.int32()), pa.array([4], pa.int32()), pa.array([blob], pa.binary())], ["bucket", "kind", "data"]))
+            at = _expand(base[crowded] + start[crowded], strings[crowded])
+            which = np.repeat(crowded, strings[crowded])
+            for first in range(0, len(data) if len(at) else 0, PIECE):
+                own = (at >= first) & (at < first + PIECE)
                 if own.any():
                     key = span_hashes(data[first : first + PIECE + length], at[own] - first, at[own] - first + length)
-                    out += _parcel((key % np.uint64(buckets)).astype(np.int64), 3, [key, (at[own] - base[which[own]]).astype(np.uint32), doc[which[own]]])
+                    out += _parcel((key % np.uint64(buckets)).astype(np.int64), 3, [key, gram[which[own]].astype(np.uint32), (at[own] - base[which[own]]).astype(np.uint32), doc[which[own]]])
         return pa.Table.from_batches(out) if out else pa.table({"bucket": pa.array([], pa.int32()), "kind": pa.array([], pa.int32()), "data": pa.array([], pa.binary())})
 
     return run
 
 
-def _compare_strings(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compare_strings(length: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Settles strings that an earlier document has too."""
+
+    def settle(keys, start, doc, same=None):
+        order, new = _groups(*keys, doc)
+        start, doc = start[order].astype(np.int64), doc[order]
+        known = doc > _first(new, doc)
+        if same is not None:
+            at = np.flatnonzero(known)
+            known[at] = same(order[at], _first(new, order)[at])
+        yield from _settled(doc[known], start[known], np.ones(int(known.sum()), np.int64), buckets)
+
     def run(batches):
         for _, rows, _ in groups(batches, "bucket"):
-            key, start, doc = _unpack(rows.column("data").to_pylist(), [("key", np.uint64), ("at", np.uint32), ("doc", np.int64)])
-            order, new = _groups(key, doc)
-            start, doc = start[order].astype(np.int64), doc[order]
-            known = doc > _first(new, doc)
-            yield from _settled(doc[known], start[known], np.ones(int(known.sum()), np.int64), buckets)
+            kind, data = rows.column("kind").to_pylist(), rows.column("data").to_pylist()
+            key, gram, start, doc = _unpack([d for k, d in zip(kind, data) if k == 3], _STRING)
+            yield from settle([key, gram], start, doc)
+            heads, windows = [], []
+            for d in (d for k, d in zip(kind, data) if k == 4):
+                n, size = np.frombuffer(d, np.int64, 2).tolist()
+                d = pa.decompress(d[16:], size, "zstd", asbytes=True)
+                heads.append(d[: n * 24])
+                windows.append(d[n * 24 :])
+            start, strings, doc, gram = _unpack(heads, _RUN)
+            strings = strings.astype(np.int64)
+            text = np.frombuffer(b"".join(windows), np.uint8)
+            begin = np.concatenate([[0], np.cumsum(strings + length - 1)])[:-1].astype(np.int64)
+            by_gram = np.argsort(gram, kind="stable")
+            # whole grams at a time, so that the hashes of a bucket's strings are never held at once
+            cuts = np.flatnonzero(np.append(True, gram[by_gram][1:] != gram[by_gram][:-1])) if len(gram) else np.zeros(0, np.int64)
+            load = np.add.reduceat(strings[by_gram], cuts) if len(cuts) else cuts
+            for a, b in slices(np.concatenate([[0], np.cumsum(load)]), 500_000):
+                own = by_gram[cuts[a] : cuts[b] if b < len(cuts) else len(gram)]
+                sizes = strings[own] + length - 1
+                some = text[_expand(begin[own], sizes)]
+                at = _expand(np.concatenate([[0], np.cumsum(sizes)[:-1]]), strings[own])
+
+                def same(x, y):
+                    equal = np.ones(len(x), bool)
+                    for k in range(length):
+                        equal &= some[at[x] + k] == some[at[y] + k]
+                    return equal
+
+                which = np.repeat(own, strings[own])
+                yield from settle([gram[which], span_hashes(some, at, at + length)], _expand(start[own].astype(np.int64), strings[own]), doc[which], same)
 
     return run
 
@@ -264,12 +324,13 @@ def _remove(length: int, texts_too: bool) -> Callable[[pa.Table, pa.Table], pa.T
     return run
 
 
-def remove_repeats(docs: DataFrame, *, length: int = 50, texts: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, length: int = 50, texts: bool = False, crowd: int = CROWD) -> DataFrame:
     """Removes from ``docs(doc_id, text)`` what an earlier document already says.
 
     A byte of a text's UTF-8 form goes when it lies in a string of ``length``
     bytes (20 to 250) that also starts in a document with a smaller
     ``doc_id``.  Strings never cross documents and are judged on the input.
+    ``crowd`` only sets how the work is dealt (see :data:`CROWD`).
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``, with
     ``texts`` also the bytes left as ``kept``.  Ids are unique; a null id
@@ -280,10 +341,10 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, texts: bool = False) ->
     buckets = -(-total // BUCKET_BYTES) + 1
     dealt = lambda df: df.repartition(buckets, "bucket").sortWithinPartitions("bucket")
     sampled = rows.mapInArrow(_sample(length, buckets), _PARCEL)
-    first = materialize(dealt(sampled).mapInArrow(_pass_or(_compare_runs(buckets)), _PARCEL), "runs")
+    first = materialize(dealt(sampled).mapInArrow(_pass_or(_compare_runs(buckets, crowd)), _PARCEL), "runs")
     stored = rows.mapInArrow(_texts(buckets), "bucket int, ids array<long>, sizes array<long>, texts binary").groupBy("bucket")
     strings = stored.cogroup(first.where("kind = 2").groupBy("bucket")).applyInArrow(_strings(length, buckets), _PARCEL)
-    second = dealt(strings).mapInArrow(_compare_strings(buckets), _PARCEL)
+    second = dealt(strings).mapInArrow(_compare_strings(length, buckets), _PARCEL)
     settled = first.where("kind = 1").unionByName(second).groupBy("bucket")
     found = stored.cogroup(settled).applyInArrow(_remove(length, texts), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return found if texts else found.drop("kept")

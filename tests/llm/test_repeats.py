@@ -24,8 +24,8 @@ def brute_force(rows, length):
     return out
 
 
-@pytest.mark.parametrize("bucket_bytes,piece", [(32_000_000, 8_000_000), (3_000, 900)])
-def test_equals_brute_force(spark, odd_texts, monkeypatch, bucket_bytes, piece):
+@pytest.mark.parametrize("bucket_bytes,piece,crowd", [(32_000_000, 8_000_000, 10_000), (3_000, 900, 10_000), (3_000, 900, 0), (32_000_000, 8_000_000, 3)])
+def test_equals_brute_force(spark, odd_texts, monkeypatch, bucket_bytes, piece, crowd):
     # Made-up texts that share passages of all lengths around the limit, overlap, and repeat themselves.
     monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket_bytes)
     monkeypatch.setattr(repeats, "PIECE", piece)
@@ -37,7 +37,7 @@ def test_equals_brute_force(spark, odd_texts, monkeypatch, bucket_bytes, piece):
         parts = [rng.choice([noise(rng.randrange(60)), rng.choice(shared)[rng.randrange(4) :], "x" * rng.randrange(80)]) for _ in range(rng.randrange(6))]
         texts.append("".join(parts))
     rows = [(k * 31 % 997, t) for k, t in enumerate(texts)]
-    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), length=50)
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), length=50, crowd=crowd)
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == brute_force(rows, 50)
 
 
