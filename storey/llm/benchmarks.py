@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storey.llm.tables import materialize
+from storey.llm.tables import drop_rows, materialize
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Anchors that one scan looks for; more are looked for in further scans.
@@ -91,6 +91,5 @@ def hit_report(docs: DataFrame, benchmark: DataFrame, *, width: int = 10) -> Dat
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, width: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window."""
-    dropped = benchmark_hits(docs, benchmark, width=width).where("contaminated").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """``docs`` without the documents that hold a benchmark window; null and repeated ids as in :func:`drop_rows`."""
+    return drop_rows(docs, lambda rows: benchmark_hits(rows, benchmark, width=width).where("contaminated"))

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storey.llm.tables import materialize
+from storey.llm.tables import drop_rows, materialize
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -96,6 +96,5 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text equals that of a preferred row."""
-    dropped = copy_groups(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """``docs`` without the rows whose text equals that of a preferred row; null and repeated ids as in :func:`drop_rows`."""
+    return drop_rows(docs, lambda rows: copy_groups(rows).where("not kept"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storey.llm.shingles import LOWER
-from storey.llm.tables import packed, slices
+from storey.llm.tables import drop_rows, packed, slices
 
 BUCKETS, DIMENSIONS = 1 << 15, 16
 #: Labelled rows per language that a model is fitted on.
@@ -181,6 +181,5 @@ def fold(doc_id: Column) -> Column:
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the documents whose language the model can't tell."""
-    dropped = predict(docs, model).where("not accepted").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """``docs`` without the documents whose language the model can't tell; null and repeated ids as in :func:`drop_rows`."""
+    return drop_rows(docs, lambda rows: predict(rows, model).where("not accepted"))

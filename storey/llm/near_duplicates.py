@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storey.llm.components import connected_components
 from storey.llm.shingles import mix, shingle_sets
-from storey.llm.tables import groups, materialize, packed, slices
+from storey.llm.tables import drop_rows, groups, materialize, packed, slices
 
 #: Minwise tokens per set; their low bytes are the sketch.
 TOKENS = 64
@@ -258,6 +258,8 @@ def _block_pairs(rows: DataFrame, key: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document left of each near-duplicate group: the one with the smallest ``doc_id``."""
-    dropped = near_duplicate_groups(docs, width=width, percent=percent).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """``docs`` with one document left of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Null and repeated ids as in :func:`drop_rows`.
+    """
+    return drop_rows(docs, lambda rows: near_duplicate_groups(rows, width=width, percent=percent).where("not kept"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storey.session import ensure_checkpoint_dir, scratch_path
 
@@ -24,6 +25,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drop_rows(docs: DataFrame, unwanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``unwanted`` names, given ``doc_id, text`` with ids that each stand for one text.
+
+    Rows with a null or repeated ``doc_id`` go by a key of their own, made from
+    id and text and larger than usual ids.  So a row never takes another text
+    of the same id with it.  Rows alike in both are kept or dropped together.
+    """
+    repeated = materialize(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("__repeated")).count().where("count > 1").drop("count"), "repeated-ids")
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(2**62)
+    keyed = docs.join(repeated, F.col("doc_id") == F.col("__repeated"), "left")
+    keyed = keyed.withColumn("__key", F.when(F.col("doc_id").isNull() | F.col("__repeated").isNotNull(), own).otherwise(F.col("doc_id"))).drop("__repeated")
+    dropped = unwanted(keyed.select(F.col("__key").alias("doc_id"), "text")).select(F.col("doc_id").alias("__dropped"))
+    return keyed.join(dropped, F.col("__key") == F.col("__dropped"), "left_anti").drop("__key")
+
+
 def packed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string or binary column and each row's offsets; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
