@@ -44,11 +44,12 @@ def test_unmapped_tags_count_every_element(spark, small_dir):
 
 
 def test_failed_lookups_and_found_ones_are_all_requests(spark, small_dir):
+    from storey.plans.base import IndoorData
     from storey.plans.updates import UpdateBatch
 
     failed = {r.request_id: r for r in reports.failed_lookups(spark, small_dir).collect()}
     batch = UpdateBatch(read_elements(spark, small_dir), read_table(spark, small_dir, "osm_changes"))
-    pois = {r[0] for r in batch.after.pois.select("osm_id").collect()}
+    pois = {r[0] for r in IndoorData(batch.live).pois.select("osm_id").collect()}
     asked = read_table(spark, small_dir, "poi_lookups").select("request_id", I.resolve_global_id(F.col("global_id")).alias("osm_id")).collect()
     assert set(failed) == {r.request_id for r in asked if r.osm_id not in pois}
     assert {r.request_id for r in asked if r.osm_id is None} == {k for k, r in failed.items() if r.reason == "bad_id"}
