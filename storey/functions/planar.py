@@ -151,6 +151,9 @@ def hull_vertex_count(points: np.ndarray) -> int:
 # ---------------------------------------------------------------------------
 # validity
 
+#: Pairs of segments looked at together.
+BLOCK = 1_000_000
+
 
 def _segments(ring: np.ndarray) -> np.ndarray:
     keep = np.ones(len(ring), dtype=bool)
@@ -163,26 +166,33 @@ def _orient(ax, ay, bx, by, cx, cy):
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
 
-def _pairwise_intersections(sa: np.ndarray, sb: np.ndarray):
-    """Boolean matrix: segment i of ``sa`` touches or crosses segment j of ``sb``; and a proper-crossing matrix."""
-    p1x, p1y = sa[:, 0, 0][:, None], sa[:, 0, 1][:, None]
-    q1x, q1y = sa[:, 1, 0][:, None], sa[:, 1, 1][:, None]
-    p2x, p2y = sb[:, 0, 0][None, :], sb[:, 0, 1][None, :]
-    q2x, q2y = sb[:, 1, 0][None, :], sb[:, 1, 1][None, :]
-    o1 = np.sign(_orient(p1x, p1y, q1x, q1y, p2x, p2y))
-    o2 = np.sign(_orient(p1x, p1y, q1x, q1y, q2x, q2y))
-    o3 = np.sign(_orient(p2x, p2y, q2x, q2y, p1x, p1y))
-    o4 = np.sign(_orient(p2x, p2y, q2x, q2y, q1x, q1y))
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-    bbox = (
-        (np.minimum(p1x, q1x) <= np.maximum(p2x, q2x))
-        & (np.minimum(p2x, q2x) <= np.maximum(p1x, q1x))
-        & (np.minimum(p1y, q1y) <= np.maximum(p2y, q2y))
-        & (np.minimum(p2y, q2y) <= np.maximum(p1y, q1y))
-    )
-    touch = (o1 * o2 <= 0) & (o3 * o4 <= 0) & bbox
-    collinear_overlap = (o1 == 0) & (o2 == 0) & bbox
-    return touch, proper, collinear_overlap
+def overlaps(low: np.ndarray, high: np.ndarray, order: np.ndarray, at_low: np.ndarray, at_high: np.ndarray):
+    """Blocks of pairs ``(i, j)`` where range ``j``, taken in ``order`` of its low end, may overlap ``[at_low, at_high]`` of ``i``."""
+    reach = np.maximum.accumulate(high[order])
+    first, last = np.searchsorted(reach, at_low), np.searchsorted(low[order], at_high, side="right")
+    counts = np.maximum(last - first, 0)
+    cuts = np.searchsorted(np.cumsum(counts), np.arange(BLOCK, counts.sum() + BLOCK, BLOCK), side="left") + 1
+    for a, b in zip(np.concatenate([[0], cuts[:-1]]), cuts):
+        n = counts[a:b]
+        if n.sum():
+            i = np.repeat(np.arange(a, min(b, len(counts))), n)
+            yield i, order[np.arange(len(i)) - np.repeat(np.cumsum(n) - n, n) + first[i]]
+
+
+def _meetings(sa: np.ndarray, sb: np.ndarray):
+    """Pairs of segments ``i`` of ``sa`` and ``j`` of ``sb`` with a common point: ``(i, j, proper, overlap)``, a block at a time.
+
+    ``proper`` ones cross, ``overlap`` ones lie on one line.
+    """
+    low, high = sb.min(axis=1), sb.max(axis=1)
+    for i, j in overlaps(low[:, 0], high[:, 0], np.argsort(low[:, 0], kind="stable"), sa[:, :, 0].min(axis=1), sa[:, :, 0].max(axis=1)):
+        near = (sa[i].min(axis=1) <= high[j]).all(axis=1) & (sa[i].max(axis=1) >= low[j]).all(axis=1)
+        i, j = i[near], j[near]
+        (p1, q1), (p2, q2) = sa[i].transpose(1, 2, 0), sb[j].transpose(1, 2, 0)
+        o1, o2 = np.sign(_orient(*p1, *q1, *p2)), np.sign(_orient(*p1, *q1, *q2))
+        o3, o4 = np.sign(_orient(*p2, *q2, *p1)), np.sign(_orient(*p2, *q2, *q1))
+        touch = (o1 * o2 <= 0) & (o3 * o4 <= 0)
+        yield i[touch], j[touch], ((o1 * o2 < 0) & (o3 * o4 < 0))[touch], ((o1 == 0) & (o2 == 0))[touch]
 
 
 def _point_in_ring(px: float, py: float, ring: np.ndarray) -> bool:
@@ -205,13 +215,10 @@ def _ring_is_simple(ring: np.ndarray) -> bool:
         return False
     if abs(signed_area(np.concatenate([seg[:, 0], seg[-1:, 1]]))) == 0:
         return False
-    touch, _, _ = _pairwise_intersections(seg, seg)
-    idx = np.arange(n)
-    adjacent = (np.abs(idx[:, None] - idx[None, :]) <= 1) | ((idx[:, None] == 0) & (idx[None, :] == n - 1)) | (
-        (idx[:, None] == n - 1) & (idx[None, :] == 0)
-    )
-    if np.any(touch & ~adjacent):
-        return False
+    for i, j, _, _ in _meetings(seg, seg):
+        apart = np.abs(i - j)
+        if np.any((apart > 1) & (apart < n - 1)):
+            return False
     # spikes: consecutive segments folding back on themselves
     a = seg[:, 0]
     b = seg[:, 1]
@@ -247,8 +254,7 @@ def is_valid_polygon(parts) -> bool:
     flat = [(pi, ri, s) for pi, rs in enumerate(all_segments) for ri, s in enumerate(rs)]
     for i in range(len(flat)):
         for j in range(i + 1, len(flat)):
-            _, proper, overlap = _pairwise_intersections(flat[i][2], flat[j][2])
-            if proper.any() or overlap.any():
+            if any(proper.any() or overlap.any() for _, _, proper, overlap in _meetings(flat[i][2], flat[j][2])):
                 return False
     # parts must not lie inside one another
     for i, ri in enumerate(parts):

@@ -13,6 +13,7 @@ A tile crowded with thousands of corridors therefore spreads over many tasks.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 from storey.functions import levels as L
 from storey.functions import projection as P
 from storey.functions import taxonomy as X
-from storey.functions.planar import split_rings, union_area
+from storey.functions.outlines import outline
+from storey.functions.planar import polygon_area, split_rings, union_area
 from storey.functions.vocabulary import OPEN_CLASSES
 from storey.model import GEOMETRY, HALF_WORLD
 from storey.operators.shapes import flat_geometry
@@ -43,49 +45,30 @@ def explode_floors(df: DataFrame, level: str = "level", repeat_on: str = "repeat
 # dissolve
 
 
-PIECE_TYPE = T.StructType(
-    [
-        T.StructField("area_piece", T.DoubleType()),
-        T.StructField("parts", GEOMETRY["parts"].dataType),
-    ]
-)
+@F.pandas_udf(T.DoubleType())
+def _cell_union_udf(members: pd.Series, x0: pd.Series, y0: pd.Series, x1: pd.Series, y1: pd.Series) -> pd.Series:
+    """Union area of each cell's members inside the cell."""
+    areas = []
+    for ms, *box in zip(members, x0, y0, x1, y1):
+        polys = [split_rings(m["xs"], m["ys"], m["rs"], m["pr"]) for m in ms if m["xs"] is not None and len(m["xs"])]
+        areas.append(float(union_area(polys, tuple(box))))
+    return pd.Series(areas, dtype=float)
 
 
-@F.pandas_udf(PIECE_TYPE)
-def _cell_union_udf(members: pd.Series, x0: pd.Series, y0: pd.Series, x1: pd.Series, y1: pd.Series) -> pd.DataFrame:
-    """Union area of each cell's members inside the cell, and the shapes of members whose home is the cell."""
-    areas, shapes = [], []
-    for ms, a, b, c, d in zip(members, x0, y0, x1, y1):
-        polys, home_parts = [], []
-        for m in ms:
-            if m["xs"] is None or len(m["xs"]) == 0:
-                continue
-            parts = split_rings(m["xs"], m["ys"], m["rs"], m["pr"])
-            polys.append(parts)
-            if m["home"]:
-                for rings in parts:
-                    home_parts.append([[{"x": float(px), "y": float(py)} for px, py in r] for r in rings])
-        areas.append(float(union_area(polys, (a, b, c, d))))
-        shapes.append(home_parts)
-    return pd.DataFrame({"area_piece": areas, "parts": shapes})
-
-
-def dissolve(members: DataFrame, keys: list[str], with_shapes: bool = False) -> DataFrame:
+def dissolve(members: DataFrame, keys: list[str]) -> DataFrame:
     """Union of member polygons per ``keys + [level, access]``.
 
     ``members`` needs the key columns, ``osm_id``, ``level`` (decimal floor), ``access``,
     ``geometry`` and its envelope.  Returns the keys with ``member_count``,
-    ``area`` (union, overlaps once) and the union's envelope; with
-    ``with_shapes`` also ``parts``, the member shapes, for drawing.
+    ``area`` (union, overlaps once) and the union's envelope.
 
     Members are spread over the cells of a fine grid their envelope touches;
     each cell's members are gathered natively (bounded by the cell) and its
     union area inside the cell is measured by an Arrow-batched UDF over many
-    cells at once.  Each member counts, and gives its envelope and shape, only
-    in its home cell (the one holding its top-left corner).  The outermost
-    cells reach on without end, for areas beyond the tile grid.  Members and
-    cells are put in order before they are joined, so that equal input gives
-    equal shapes and sums.
+    cells at once.  Each member counts, and gives its envelope, only in its
+    home cell (the one holding its top-left corner).  The outermost cells reach
+    on without end, for areas beyond the tile grid.  Members and cells are put
+    in order before they are joined, so that equal input gives equal sums.
     """
     gz = DISSOLVE_GRID_ZOOM
     t = 2 * H / (2**gz)
@@ -102,7 +85,7 @@ def dissolve(members: DataFrame, keys: list[str], with_shapes: bool = False) ->
     cells = cells.withColumn("home", (home_x == F.col("cx")) & (home_y == F.col("cy")))
     home = F.col("home")
     gathered = cells.groupBy(*keys, "level", "access", "cx", "cy").agg(
-        F.array_sort(F.collect_list(F.struct("osm_id", "xs", "ys", "rs", "pr", "home"))).alias("members"),
+        F.array_sort(F.collect_list(F.struct("osm_id", "xs", "ys", "rs", "pr"))).alias("members"),
         F.sum(home.cast("long")).alias("n_home"),
         F.min(F.when(home, F.col("xmin"))).alias("hxmin"),
         F.min(F.when(home, F.col("ymin"))).alias("hymin"),
@@ -118,19 +101,47 @@ def dissolve(members: DataFrame, keys: list[str], with_shapes: bool = False) ->
         edge(F.col("cx"), n - 1, inf, (F.col("cx") + 1) * F.lit(t) - F.lit(H)),
         edge(F.col("cy"), 0, inf, F.lit(H) - F.col("cy") * F.lit(t)),
     )
-    pieces = gathered.select(*keys, "level", "access", "cx", "cy", "n_home", "hxmin", "hymin", "hxmax", "hymax", piece.alias("p"))
+    pieces = gathered.select(*keys, "level", "access", "cx", "cy", "n_home", "hxmin", "hymin", "hxmax", "hymax", piece.alias("area_piece"))
     in_order = lambda value: F.transform(F.array_sort(F.collect_list(F.struct("cx", "cy", F.col(value).alias("v")))), lambda c: c["v"])
-    aggs = [
+    return pieces.groupBy(*keys, "level", "access").agg(
         F.sum("n_home").alias("member_count"),
-        F.aggregate(in_order("p.area_piece"), F.lit(0.0), lambda a, b: a + b).alias("area"),
+        F.aggregate(in_order("area_piece"), F.lit(0.0), lambda a, b: a + b).alias("area"),
         F.min("hxmin").alias("xmin"),
         F.min("hymin").alias("ymin"),
         F.max("hxmax").alias("xmax"),
         F.max("hymax").alias("ymax"),
-    ]
-    if with_shapes:
-        aggs.append(F.flatten(in_order("p.parts")).alias("parts"))
-    return pieces.groupBy(*keys, "level", "access").agg(*aggs)
+    )
+
+
+OUTLINE_TYPE = T.StructType(
+    [T.StructField("outline", GEOMETRY), T.StructField("outline_length", T.DoubleType()), T.StructField("area", T.DoubleType())]
+)
+
+
+@F.pandas_udf(OUTLINE_TYPE)
+def _outline_udf(members: pd.Series) -> pd.DataFrame:
+    rows = []
+    for ms in members:
+        parts = outline([split_rings(m["xs"], m["ys"], m["rs"], m["pr"]) for m in ms if m["xs"] is not None and len(m["xs"])])
+        shape = [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in part] for part in parts]
+        length = sum(float(np.hypot(*np.diff(ring, axis=0).T).sum()) for part in parts for ring in part)
+        rows.append(({"kind": "polygon", "parts": shape}, length, polygon_area(parts)))
+    return pd.DataFrame(rows, columns=OUTLINE_TYPE.names)
+
+
+def outlines(members: DataFrame, keys: list[str]) -> DataFrame:
+    """One drawn shape per ``keys + [level, access]``: the ground that its members cover, without inner borders.
+
+    ``members`` as in :func:`dissolve`.  Adds ``outline``, ``outline_length``
+    and ``area``.  A piece of border cancels only against borders next to it,
+    so each group is outlined as a whole; its size is bounded by what fits on
+    one floor of a tile.  Members are put in order first, so that equal input
+    gives equal shapes.
+    """
+    xs, ys, rs, pr = flat_geometry(F.col("geometry"))
+    flat = F.struct("osm_id", xs.alias("xs"), ys.alias("ys"), rs.alias("rs"), pr.alias("pr"))
+    gathered = members.groupBy(*keys, "level", "access").agg(F.array_sort(F.collect_list(flat)).alias("members"))
+    return gathered.select(*keys, "level", "access", _outline_udf("members").alias("o")).select(*keys, "level", "access", "o.*")
 
 
 # ---------------------------------------------------------------------------
@@ -163,14 +174,14 @@ def area_rows(polygons: DataFrame, walls: DataFrame, keys: list[str]) -> DataFra
 def layer_area(polygons: DataFrame, walls: DataFrame, keys: list[str], with_geometry: bool = False) -> DataFrame:
     """Area layer rows: dissolved open areas plus every other polygon and wall, per floor.
 
-    With ``with_geometry`` the rows keep a ``geometry``: a merged row carries
-    its members as the parts of one polygon geometry.
+    With ``with_geometry`` the rows keep a ``geometry``: that of a merged row
+    is its outline.
     """
     rows = area_rows(polygons, walls, keys)
-    extra_merged = [F.struct(F.lit("polygon").alias("kind"), F.col("parts").alias("parts")).alias("geometry")] if with_geometry else []
+    extra_merged = [F.col("outline").alias("geometry")] if with_geometry else []
     extra_pass = ["geometry"] if with_geometry else []
     merged_members = rows.filter(F.col("open") & (F.col("is_poi") == F.lit(False)))
-    merged = dissolve(merged_members, keys, with_shapes=with_geometry).select(
+    merged = (outlines if with_geometry else dissolve)(merged_members, keys).select(
         *keys,
         F.lit(None).cast("long").alias("osm_id"),
         F.lit("area").alias("class"),
@@ -187,11 +198,15 @@ def layer_area(polygons: DataFrame, walls: DataFrame, keys: list[str], with_geom
     return merged.unionByName(passthrough)
 
 
+def open_areas(polygons: DataFrame) -> DataFrame:
+    """The polygons that are merged, one row per floor: open areas that are no places of interest."""
+    rows = explode_floors(polygons).drop("level").withColumnRenamed("floor", "level")
+    return rows.filter(F.col("class").isin(OPEN_CLASSES) & (X.is_poi(F.col("tags")) == F.lit(False)))
+
+
 def dissolve_open_areas(polygons: DataFrame, keys: list[str]) -> DataFrame:
     """Merged open areas per scope, floor and access, with member count, union area and envelope."""
-    rows = explode_floors(polygons).drop("level").withColumnRenamed("floor", "level")
-    members = rows.filter(F.col("class").isin(OPEN_CLASSES) & (X.is_poi(F.col("tags")) == F.lit(False)))
-    return dissolve(members, keys)
+    return dissolve(open_areas(polygons), keys)
 
 
 # ---------------------------------------------------------------------------

@@ -222,11 +222,16 @@ def _packed(field: int, values) -> bytes:
     return _len_field(field, b"".join(_varint(v) for v in values))
 
 
-def _value_message(key: str, text: str) -> tuple:
+#: Kinds of the built-in layers' fields that are no strings.
+_KINDS = dict.fromkeys(BOOLEAN_FIELDS, "bool") | dict.fromkeys(NUMERIC_FIELDS, "number")
+
+
+def _value_message(key: str, text: str, kinds: dict[str, str] = _KINDS) -> tuple:
     """Typed vector-tile value for an attribute given as text; also its sort key."""
-    if key in BOOLEAN_FIELDS:
+    kind = kinds.get(key)
+    if kind == "bool":
         return ("bool", text == "true")
-    if key in NUMERIC_FIELDS:
+    if kind == "number":
         v = float(text)
         if v.is_integer() and abs(v) < 2**62:
             return ("sint", int(v))
@@ -265,16 +270,19 @@ def _feature_bytes_udf(fid: pd.Series, gtype: pd.Series, cmds: pd.Series) -> pd.
     )
 
 
-def encode_tile(features_by_layer: dict, raw_layers: dict | None = None) -> bytes:
+def encode_tile(features_by_layer: dict, raw_layers: dict | None = None, extra: dict[str, dict[str, str]] | None = None) -> bytes:
     """Protobuf bytes of one tile.
 
     ``features_by_layer`` maps a layer name to a list of
     ``(feature_id or None, attrs dict, gtype, commands)`` in output order;
-    ``raw_layers`` maps a layer name to its already encoded Feature messages.
+    ``raw_layers`` maps a layer name to its already encoded Feature messages;
+    ``extra`` names further layers, with the kinds of their fields (``string``
+    if not given).
     """
     out = bytearray()
     raw_layers = raw_layers or {}
-    for name in LAYER_ORDER:
+    extra = extra or {}
+    for name in [*LAYER_ORDER, *extra]:
         feats = features_by_layer.get(name)
         if name in raw_layers:
             body = _key(15, 0) + _varint(2) + _len_field(1, name.encode("utf-8")) + raw_layers[name]
@@ -294,7 +302,7 @@ def encode_tile(features_by_layer: dict, raw_layers: dict | None = None) -> byte
                 fb += _key(1, 0) + _varint(int(fid))
             tags = []
             for k in sorted(attrs):
-                v = _value_message(k, attrs[k])
+                v = _value_message(k, attrs[k], extra.get(name, _KINDS))
                 ki = keys.setdefault(k, len(keys))
                 vi = values.setdefault(v, len(values))
                 tags += [ki, vi]
@@ -316,7 +324,7 @@ def _feature_sort_key(fid, attrs, cmds):
     return (fid is None, fid if fid is not None else 0, sorted(attrs.items()), list(cmds))
 
 
-def _build_tile(table: pa.Table) -> pa.Table:
+def _build_tile(table: pa.Table, extra: dict[str, dict[str, str]] | None) -> pa.Table:
     d = table.to_pydict()
     by_layer: dict[str, list] = {}
     raw_layers: dict[str, bytes] = {}
@@ -330,7 +338,7 @@ def _build_tile(table: pa.Table) -> pa.Table:
         by_layer.setdefault(layer, []).append((fid, attrs, gtype, cmds))
     for layer in by_layer:
         by_layer[layer].sort(key=lambda f: _feature_sort_key(f[0], f[1], f[3]))
-    raw = encode_tile(by_layer, raw_layers)
+    raw = encode_tile(by_layer, raw_layers, extra)
     data = gzip.compress(raw, compresslevel=6, mtime=0)
     return pa.table(
         {
@@ -359,13 +367,14 @@ def _concat_sorted(sort_key: Column, payload: Column) -> Column:
     return F.unhex(F.array_join(F.transform(items, lambda e: F.hex(e["b"])), ""))
 
 
-def build_vector_tiles(clipped: DataFrame) -> DataFrame:
+def build_vector_tiles(clipped: DataFrame, extra: dict[str, dict[str, str]] | None = None) -> DataFrame:
     """One gzipped vector tile per ``(z, x, y)`` with at least one surviving feature.
 
     Attribute-free layers (heat) are encoded feature by feature in an Arrow
     UDF, concatenated per tile in salted chunks (more chunks at low zooms),
     and only the chunks meet in the tile's group; other layers are encoded in
     the per-tile group, which also builds their key and value tables.
+    ``extra`` are further layers and the kinds of their fields (see :func:`encode_tile`).
     """
     pre = clipped.filter(F.col("layer").isin(PRE_ENCODED_LAYERS))
     rest = clipped.filter(~F.col("layer").isin(PRE_ENCODED_LAYERS))
@@ -407,7 +416,7 @@ def build_vector_tiles(clipped: DataFrame) -> DataFrame:
             "blob",
         )
     )
-    return rows.groupBy("z", "x", "y").applyInArrow(_build_tile, "z int, x int, y int, data binary, key string")
+    return rows.groupBy("z", "x", "y").applyInArrow(lambda table: _build_tile(table, extra), "z int, x int, y int, data binary, key string")
 
 
 # ---------------------------------------------------------------------------

@@ -16,6 +16,7 @@ from storey.model import (
     LANGUAGE_FIELDS,
     LAYER_BUFFER,
     LAYER_FIELDS,
+    LAYER_ORDER,
     MAX_LATITUDE,
     NUMERIC_FIELDS,
 )
@@ -138,14 +139,22 @@ def tile_feature_rows(data: IndoorData, minzoom: int = 0, maxzoom: int = 17, box
     return _in_box(out.withColumn("buffer", buffers[F.col("layer")]), box)
 
 
-def tiles_from_features(features: DataFrame) -> DataFrame:
-    """Clipped, encoded and gzipped tiles from stacked tile features."""
-    return VT.build_vector_tiles(VT.clip_to_tiles(features))
+def tiles_from_features(features: DataFrame, extra: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """Clipped, encoded and gzipped tiles from stacked tile features; ``extra`` as in :func:`VT.build_vector_tiles`."""
+    return VT.build_vector_tiles(VT.clip_to_tiles(features), extra)
 
 
-def build_pyramid(data: IndoorData, minzoom: int = 0, maxzoom: int = 17, box=None) -> DataFrame:
-    """Every non-empty tile of the zoom range: ``z, x, y, data, key``."""
-    return tiles_from_features(tile_feature_rows(data, minzoom, maxzoom, box))
+def build_pyramid(data: IndoorData, minzoom: int = 0, maxzoom: int = 17, box=None, layers=()) -> DataFrame:
+    """Every non-empty tile of the zoom range: ``z, x, y, data, key``.
+
+    ``layers`` are user layers (see :mod:`storey.plans.user_layers`), which follow the built-in ones.
+    """
+    features, extra = tile_feature_rows(data, minzoom, maxzoom, box), {}
+    for layer in layers:
+        rows, extra[layer.name] = layer.tile_features(data, minzoom, maxzoom)
+        if rows is not None:
+            features = features.unionByName(_in_box(rows, box))
+    return tiles_from_features(features, extra)
 
 
 def _data(spark: SparkSession, data_dir: str) -> IndoorData:
@@ -172,13 +181,14 @@ def build_vector_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # stored pyramid
 
 
-def write_pyramid(data: IndoorData, out: str, minzoom: int = 0, maxzoom: int = 17, box=None) -> DataFrame:
+def write_pyramid(data: IndoorData, out: str, minzoom: int = 0, maxzoom: int = 17, box=None, layers=()) -> DataFrame:
     """Writes the tile table under ``out/tiles`` partitioned by zoom, and ``out/metadata.json``.
 
     Returns the stored table read back.  A rerun replaces the previous table.
+    ``layers`` are user layers to add; the metadata lists every layer with its fields.
     """
     spark = data.elements.sparkSession
-    tiles = build_pyramid(data, minzoom, maxzoom, box)
+    tiles = build_pyramid(data, minzoom, maxzoom, box, layers)
     path = os.path.join(out, "tiles")
     tiles.write.mode("overwrite").partitionBy("z").parquet(path)
     stored = spark.read.parquet(path).select("z", "x", "y", "data", "key")
@@ -191,6 +201,7 @@ def write_pyramid(data: IndoorData, out: str, minzoom: int = 0, maxzoom: int = 1
             "maxzoom": rows[0]["maxzoom"],
             "bounds": rows[0]["bounds"],
             "attribution": rows[0]["attribution"],
+            "layers": [{"id": name, "fields": LAYER_FIELDS[name]} for name in LAYER_ORDER] + [{"id": layer.name, "fields": list(layer.fields)} for layer in layers],
             "zooms": [{k: r[k] for k in ("z", "tile_count", "min_x", "max_x", "min_y", "max_y")} for r in rows],
         }
         spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.mode("overwrite").text(

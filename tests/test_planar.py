@@ -168,3 +168,15 @@ def test_hole_that_touches_its_shell_nests():
         area, shape = stitch_members([shell, hole])
         assert len(shape["parts"]) == 1 and len(shape["parts"][0]) == 2 and area < 100
     assert stitch_members([shell, way(1, "inner", [(10, 5), (12, 6), (12, 5), (10, 5)])]) is None
+
+
+def test_validity_of_a_very_long_ring():
+    turn = np.linspace(0, 2 * np.pi, 100_001)[:-1]
+    far = 1000 + 20 * np.sin(turn * 500)
+    circle = np.column_stack([far * np.cos(turn), far * np.sin(turn)])
+    closed = lambda r: [[np.vstack([r, r[:1]])]]
+    assert G.is_valid_polygon(closed(circle))
+    crossed = circle.copy()
+    crossed[[70_000, 70_002]] = crossed[[70_002, 70_000]]
+    crossed[70_001] += 0.001
+    assert not G.is_valid_polygon(closed(crossed))
