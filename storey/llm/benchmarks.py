@@ -1,12 +1,14 @@
 """Benchmark decontamination: finds the words of documents that repeat a benchmark item.
 
-Documents are scanned once for the anchor word of each benchmark window, its
-longest word, against a hash set in the plan.  The few contexts around a hit
-are compared with the whole window.  All steps are DataFrame functions.
+Every run of words in a document that is as long as a benchmark window is
+hashed and looked up in a set of bits made from the windows' hashes.  The few
+runs that pass are compared with the windows themselves.  All steps are
+DataFrame functions.
 """
 
 from __future__ import annotations
 
+import json
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 from storey.llm.tables import drop_rows, materialize
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Anchors that one scan looks for; more are looked for in further scans.
-ANCHORS = 20_000
+#: Bits of the set that documents are looked up in.  More windows let more runs through to the comparison.
+BITS = 1 << 20
 
 
 def _lower(text: Column) -> Column:
@@ -24,24 +26,24 @@ def _lower(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Words of ASCII letters, digits and all other characters beyond ASCII, in their own case."""
+    """Words of ASCII letters, digits and all other characters beyond ASCII."""
     return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), _SEPARATORS), "")
 
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Distinct windows of ``width`` words of ``benchmark(item_id, text)``, with their anchor and items.
+    """Distinct windows of ``width`` words of ``benchmark(item_id, text)``, with their hash and items.
 
     A shorter item is one window; one without words has none.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(_lower(F.col("text"))).alias("words")).where("item_id is not null and size(words) > 0")
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
     windows = items.select("item_id", "words", starts.alias("at")).select("item_id", F.slice("words", F.col("at"), F.lit(width)).alias("window"))
-    longest = F.array_max(F.transform("window", lambda w, i: F.struct(F.length(w).alias("length"), w.alias("word"), (-i).alias("back"))))
-    return (
-        windows.groupBy("window").agg(F.collect_set("item_id").alias("items"))
-        .withColumn("longest", longest)
-        .select("window", "items", F.col("longest.word").alias("anchor"), (-F.col("longest.back")).alias("offset"))
-    )
+    return windows.groupBy("window").agg(F.collect_set("item_id").alias("items")).withColumn("hash", F.xxhash64("window"))
+
+
+def _bit(hashed: Column) -> tuple[Column, Column]:
+    """Where a hash lies in the set: number of the 64-bit word, and the bit in it."""
+    return F.pmod(F.shiftright(hashed, 6), F.lit(BITS // 64)).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, width: int = 10) -> DataFrame:
@@ -52,30 +54,28 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, width: int = 10) ->
     as sorted strings.  Null and empty texts have no words.
     """
     windows = materialize(benchmark_windows(benchmark, width), "windows")
-    anchors = sorted(r[0] for r in windows.select(F.lower("anchor")).distinct().collect())
-    source = docs.select("doc_id", "text")
-    scans = None
-    for first in range(0, max(len(anchors), 1), ANCHORS):
-        some = anchors[first : first + ANCHORS]
-
-        def contexts(ws, some=some):
-            wide = F.filter(F.transform(ws, lambda w, i: F.when(F.lower(w).isin(some), i)), lambda i: i.isNotNull())
-            start = lambda i: F.greatest(i - width + 1, F.lit(0))
-            around = lambda i: F.struct(start(i).alias("start"), i.alias("at"), F.slice(ws, start(i) + 1, i - start(i) + width).alias("words"))
-            return F.transform(wide, around) if some else F.array().cast("array<struct<start:int,at:int,words:array<string>>>")
-
-        # the array around the words makes them a variable, so that they are split once per text
-        scanned = F.transform(F.array(words(F.col("text"))), lambda ws: F.struct(F.size(ws).alias("n_words"), contexts(ws).alias("contexts")))[0]
-        found = materialize(source.select("doc_id", F.monotonically_increasing_id().alias("row"), scanned.alias("s")).select("doc_id", "row", "s.*"), "scan")
-        counted = found.select("doc_id", "row", "n_words") if scans is None else counted
-        near = found.where(F.size("contexts") > 0).select("row", F.explode("contexts").alias("c")).select("row", "c.*")
-        scans = near if scans is None else scans.unionByName(near)
-
-    around = scans.withColumn("words", F.transform("words", _lower)).withColumn("anchor", F.get("words", F.col("at") - F.col("start")))
-    begins = F.col("at") - F.col("offset")
-    same = F.slice("words", F.greatest(begins - F.col("start"), F.lit(0)) + 1, F.size("window")) == F.col("window")
-    hits = around.join(windows, "anchor").where((begins >= F.col("start")) & same)
-    covered = F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence(begins, begins + F.size("window") - 1)))))
+    place, bit = _bit(F.col("hash"))
+    filled = dict(windows.groupBy(place.alias("place")).agg(F.bit_or(bit)).collect())  # at most BITS / 64 rows
+    known = F.from_json(F.lit(json.dumps([filled.get(k, 0) for k in range(BITS // 64)])), "array<bigint>")
+    sizes = sorted(r[0] for r in windows.select(F.size("window")).distinct().collect())  # at most ``width`` rows
+
+    def runs(ws):
+        def at(size):
+            def passes(i):
+                place, bit = _bit(F.xxhash64(F.slice(ws, i + 1, F.lit(size))))
+                return F.get(known, place).bitwiseAND(bit) != 0
+
+            found = F.filter(F.transform(ws, lambda w, i: F.when(passes(i), i)), lambda i: i.isNotNull())
+            return F.transform(found, lambda i: F.struct(i.alias("at"), F.slice(ws, i + 1, F.lit(size)).alias("window")))
+
+        return F.concat(*map(at, sizes)) if sizes else F.array().cast("array<struct<at:int,window:array<string>>>")
+
+    # the array around the words makes them a variable, so that they are split once per text
+    scanned = F.transform(F.array(words(_lower(F.col("text").cast("string")))), lambda ws: F.struct(F.size(ws).alias("n_words"), runs(ws).alias("runs")))[0]
+    counted = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scanned.alias("s")).select("doc_id", "row", "s.*"), "scan")
+    passed = counted.where(F.size("runs") > 0).select("row", F.explode("runs").alias("r")).select("row", "r.*", F.xxhash64("r.window").alias("hash"))
+    hits = passed.join(windows.withColumnRenamed("window", "known"), "hash").where("window = known")
+    covered = F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.size("window") - 1)))))
     per_row = hits.groupBy("row").agg(covered.cast("long").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return counted.join(per_row, "row", "left").select(

@@ -47,7 +47,7 @@ def test_equals_brute_force(spark, odd_texts, monkeypatch):
     frames = [spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")]
     want = brute_force(docs, [i for i in items if i[0] is not None])
     assert {r[0]: tuple(r[1:]) for r in hit_report(*frames).collect()} == want
-    monkeypatch.setattr(benchmarks, "ANCHORS", 30)  # several scans
+    monkeypatch.setattr(benchmarks, "BITS", 64)  # nearly every run passes the first test
     assert {r[0]: tuple(r[1:]) for r in hit_report(*frames).collect()} == want
     kept = drop_contaminated(*frames)
     assert {r.doc_id for r in kept.collect()} == {i for i, r in want.items() if not r[4]}
