@@ -123,3 +123,30 @@ def diff_rows(before: DataFrame, after: DataFrame, key_cols: list[str]) -> DataF
 
 def signed_ids(df: DataFrame) -> DataFrame:
     return df.withColumn("osm_id", I.signed_id(F.col("type"), F.col("id")))
+
+
+def review_of_changesets(diff: DataFrame, before: DataFrame, store: DataFrame) -> DataFrame:
+    """One row per changeset that won a change: how many elements it changed and what this did to the features.
+
+    ``diff`` has ``table_name, osm_id, change``; ``before`` is the old store
+    with one row per element, ``store`` comes from :func:`store_with_changes`.
+    A changeset is behind a changed feature when it changed the feature's own
+    element, a way or node that this refers to before or after, or a node of
+    such a way.  So several changesets can be behind one feature.
+    """
+    won = store.where("changed").select("type", "id", "changeset", "ts")
+    state = before.select("type", "id", "refs", "members").unionByName(store.where("op is null or op <> 'delete'").select("type", "id", "refs", "members"))
+    nodes = F.transform(F.coalesce("refs", F.array().cast("array<bigint>")), lambda r: F.struct(F.lit("node").alias("type"), r.alias("id")))
+    ways = F.transform(F.coalesce("members", F.array().cast("array<struct<type:string,ref:bigint,role:string>>")), lambda m: F.struct(m["type"].alias("type"), m["ref"].alias("id")))
+    parts = state.where("type <> 'node'").select("type", "id", F.explode(F.concat(nodes, ways)).alias("part"))
+
+    feature = ["table_name", "osm_id", "change"]
+    own = diff.select(*feature, I.element_type_of(F.col("osm_id")).alias("type"), I.element_id_of(F.col("osm_id")).alias("id"))
+    below = lambda rows: rows.join(parts, ["type", "id"]).select(*feature, "part.type", "part.id").where("type <> 'relation'").distinct()
+    direct = below(own)
+    touched = own.unionByName(direct).unionByName(below(direct.where("type = 'way'")))
+    behind = touched.join(won, ["type", "id"]).select("changeset", *feature).distinct()
+    kinds = ["created", "modified", "deleted"]
+    effects = behind.groupBy("changeset").agg(*(F.count_if(F.col("change") == kind).alias(kind) for kind in kinds))
+    edits = won.groupBy("changeset").agg(F.count("*").alias("changes"), F.max("ts").alias("last_ts"))
+    return edits.join(effects, "changeset", "left").na.fill(0, kinds).select("changeset", "changes", *kinds, "last_ts")
