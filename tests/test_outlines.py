@@ -1,5 +1,7 @@
 """Outlines of merged polygons: known shapes, and area and reach of random ones."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -58,3 +60,13 @@ def test_random_polygons():
         for x, y in rng.random((40, 2)) * 14 - 1 + AT:
             covered = any(_point_in_ring(x, y, m[0][0]) for m in members)
             assert covered == any(sum(_point_in_ring(x, y, r) for r in p) % 2 == 1 for p in parts)
+
+
+def test_crowded_floor_is_outlined_in_time_that_follows_its_size():
+    rng = np.random.default_rng(5)
+    corners, sides = rng.uniform(0, 60, (500, 2)), rng.uniform(5, 15, (500, 2))
+    crowd = [[[np.array([(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)]) @ np.array([[1.0, 0.3], [-0.3, 1.0]]) * side + corner]] for corner, side in zip(corners, sides)]
+    start = time.monotonic()
+    parts = outline(crowd)
+    assert time.monotonic() - start < 8
+    assert polygon_area(parts) == pytest.approx(union_area(crowd), abs=1e-6)
