@@ -83,3 +83,12 @@ def test_rank_shares_floor_copies_and_leaves_gaps(spark):
     exploded = LY.explode_floors(ranked)
     got = sorted((r["osm_id"], float(r["floor"]), r["rank"]) for r in exploded.collect())
     assert got == [(1, 0.0, 2), (1, 1.0, 2), (2, 2.0, 3), (3, 0.0, 4)]
+
+
+def test_small_groups_are_outlined_by_many_tasks(spark):
+    ring = [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)]
+    schema = "z int, x int, y int, osm_id long, level int, access string, geometry struct<kind: string, parts: array<array<array<struct<x: double, y: double>>>>>"
+    members = spark.createDataFrame([(17, k, 0, k, 0, "", ("polygon", [[ring]])) for k in range(40)], schema)
+    found = LY.outlines(members, ["z", "x", "y"])
+    assert found.count() == 40
+    assert found.select(F.spark_partition_id().alias("task")).distinct().count() > 1
