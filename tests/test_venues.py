@@ -5,9 +5,11 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storey.functions.levels import expand_floors
-from storey.model import ELEMENT_SCHEMA
+from storey.model import ELEMENT_SCHEMA, GEOMETRY
 from storey.plans import search, venues
 from storey.plans.base import IndoorData
 from storey.session import read_elements
@@ -103,3 +105,15 @@ def test_venues_are_those_of_a_plain_search(spark, data_root, folder):
         want.add((min(r.osm_id for r in group), len(group), len(floors), sum(any(meet(p, r[2:]) for r in group) for p in pois)))
     got = [(r.venue_id, r.polygon_count, r.floor_count, r.poi_count) for r in venues.venue_directory(spark, path).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_shapes_are_compared_in_all_tasks(spark):
+    # made-up rooms: a few bytes, which Spark alone would leave to one task
+    row = lambda i: (i, ["0"], {"kind": "polygon", "parts": []}, 0.0, 0.0, 1.0, 1.0)
+    schema = T.StructType().add("osm_id", T.LongType()).add("floors", T.ArrayType(T.StringType())).add("geometry", GEOMETRY)
+    for side in ("xmin", "ymin", "xmax", "ymax"):
+        schema = schema.add(side, T.DoubleType())
+    rooms = spark.createDataFrame([row(i) for i in range(8)], schema)
+    pairs = venues._pairs_by_shape(rooms, rooms, [], F.col("a_osm_id") < F.col("b_osm_id"))
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert pairs.count() == 28
