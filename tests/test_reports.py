@@ -1,6 +1,7 @@
 """Regional extracts, ignored tags and dead links, against plain Python over the same rows."""
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,13 @@ def test_extracts_hold_what_each_viewport_needs(spark, small_dir, tmp_path):
     assert spark.read.parquet(out).count() == sum(n for n, _ in want.values())
 
 
+def test_extracts_leave_no_uncompressed_copies_of_the_map(spark, small_dir, tmp_path):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*"))
+    reports.extract_regions(spark, small_dir, str(tmp_path / "extracts")).collect()
+    assert set(folder.glob("*/rdd-*")) == before
+
+
 def test_unmapped_tags_count_every_element(spark, small_dir):
     rows = {(r.tag_key, r.tag_value): r for r in reports.unmapped_tags(spark, small_dir).collect()}
     assert rows and ("indoor", "room") not in rows and ("highway", "steps") not in rows
