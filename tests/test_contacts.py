@@ -37,6 +37,13 @@ def test_groups_follow_long_chains_and_rings(spark):
     assert linked_groups(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_sizes_known_of_groups_stay_small(spark):
+    order = list(range(40))
+    random.Random(2).shuffle(order)
+    found = linked_groups(spark.createDataFrame(list(zip(order, order[1:])), "a long, b long"))
+    assert int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() < 40
+
+
 @pytest.mark.parametrize(
     "other, other_is_area, met",
     [
